@@ -3,6 +3,7 @@ connection over the same Parquet tables for reference SQL."""
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -66,6 +67,8 @@ def duck_for(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return None
