@@ -388,3 +388,9 @@ SELECT source_year, rows::BIGINT AS rows, (rows - nd)::BIGINT AS replay_rows,
        coalesce(unpaired_gids, 0)::BIGINT AS unpaired_gids, late_rows::BIGINT AS late_rows
 FROM b JOIN dr USING (source_year) JOIN k USING (source_year) LEFT JOIN u USING (source_year)
 """
+
+GAME_LOG_LOAD_SQL = """
+SELECT gid, team, vishome, opp, site, gametype, b_pa, b_ab, b_r, b_h, b_d, b_t, b_hr, b_rbi,
+       b_w, b_k, b_lob, d_e, source_year, loaded_at, notes, source_year AS yearID
+FROM team_games WHERE source_year BETWEEN 2014 AND 2024
+"""

@@ -93,19 +93,19 @@ def _means(assigned: DataFrame, features, k, old):
 
 
 def fit_profile(z: DataFrame, features: list[str], k_max: int = 8, seed: int = 42,
-                restarts: int = 4, max_iter: int = 300, polish_steps: int = 30):
+                restarts: int = 3, max_iter: int = 300, polish_steps: int = 50):
     """Centroids for standardised rows ``z``: k = min(k_max, rows)."""
     n = z.count()
     if n == 0:
         raise ValueError("no team-season rows to cluster")
     k = min(k_max, n)
-    vec = VectorAssembler(inputCols=features, outputCol="features").transform(z)
+    vec = VectorAssembler(inputCols=features, outputCol="features").transform(z).persist()
     if k == 1:
         row = z.agg(*[F.avg(f).alias(f) for f in features]).first()
         return [[float(row[f]) for f in features]]
     best = None
     for i in range(restarts):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9).fit(vec)
+        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-6).fit(vec)
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
@@ -133,7 +133,7 @@ def profile_rows(z: DataFrame, model: ProfileModel, keep: list[str]) -> DataFram
 
 
 def team_profile(features: DataFrame, k_max: int = 8, seed: int = 42,
-                 restarts: int = 4) -> tuple[DataFrame, ProfileModel]:
+                 restarts: int = 3) -> tuple[DataFrame, ProfileModel]:
     """Fit the profile model on all team-seasons and profile each of them."""
     features = features.persist()
     stats = population_stats(features, FEATURE_COLUMNS)
