@@ -127,18 +127,32 @@ def _fit_stats(train: DataFrame, features: list[str]) -> dict:
     return population_stats(x, features)
 
 
+def _training_vectors(shell: "HomeWinModel", train: DataFrame,
+                      rows_per_partition: int = 200_000) -> DataFrame:
+    """Standardised training vectors, cached, in partitions sized to the
+    data: iterative fits run one job per step, so tiny partitions cost more in
+    scheduling than in work, while large inputs keep one task per
+    ``rows_per_partition`` rows."""
+    n = train.count()
+    parts = max(1, min(-(-n // rows_per_partition), 4096))
+    data = (shell._vector(train).select("_features", F.col("home_win").cast("double")
+                                        .alias("label"))
+            .repartition(parts).persist())
+    data.count()
+    return data
+
+
 def fit_logistic(train: DataFrame, features: list[str], C: float = LOGISTIC_C,
                  max_iter: int = 1000) -> HomeWinModel:
     """L2 logistic regression equivalent to C in the sum-of-losses form:
     regParam = 1 / (C * n) with n training rows; the intercept is free."""
     stats = _fit_stats(train, features)
     shell = HomeWinModel("logistic", features, stats, None)
-    data = shell._vector(train).select("_features", F.col("home_win").cast("double")
-                                       .alias("label")).persist()
+    data = _training_vectors(shell, train)
     n = data.count()
     lr = LogisticRegression(featuresCol="_features", labelCol="label", maxIter=max_iter,
                             regParam=1.0 / (C * n), elasticNetParam=0.0, standardization=False,
-                            tol=1e-7)
+                            tol=1e-6)
     shell.model = lr.fit(data)
     data.unpersist()
     return shell
@@ -151,9 +165,7 @@ def fit_boosted(train: DataFrame, features: list[str], **params) -> HomeWinModel
     p = {**BOOST, **params}
     stats = _fit_stats(train, features)
     shell = HomeWinModel("boosted", features, stats, None)
-    data = shell._vector(train).select("_features", F.col("home_win").cast("double")
-                                       .alias("label")).persist()
-    data.count()
+    data = _training_vectors(shell, train)
     if checkpoint_dir(train.sparkSession):
         p.setdefault("checkpointInterval", 10)
     gbt = GBTClassifier(featuresCol="_features", labelCol="label", **p)
