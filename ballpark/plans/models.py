@@ -128,16 +128,17 @@ def _fit_stats(train: DataFrame, features: list[str]) -> dict:
 
 
 def _training_vectors(shell: "HomeWinModel", train: DataFrame,
-                      rows_per_partition: int = 200_000) -> DataFrame:
-    """Standardised training vectors, cached, in partitions sized to the
-    data: iterative fits run one job per step, so tiny partitions cost more in
-    scheduling than in work, while large inputs keep one task per
-    ``rows_per_partition`` rows."""
-    n = train.count()
-    parts = max(1, min(-(-n // rows_per_partition), 4096))
-    data = (shell._vector(train).select("_features", F.col("home_win").cast("double")
-                                        .alias("label"))
-            .repartition(parts).persist())
+                      rows_per_partition: int | None = None) -> DataFrame:
+    """Standardised training vectors, cached. With ``rows_per_partition`` the
+    vectors are repartitioned to one task per that many rows: a fit that runs
+    one small job per step (L-BFGS) then spends less on scheduling tiny
+    tasks, while large inputs still spread over many tasks."""
+    data = shell._vector(train).select("_features", F.col("home_win").cast("double")
+                                       .alias("label"))
+    if rows_per_partition:
+        n = train.count()
+        data = data.repartition(max(1, min(-(-n // rows_per_partition), 4096)))
+    data = data.persist()
     data.count()
     return data
 
@@ -148,7 +149,7 @@ def fit_logistic(train: DataFrame, features: list[str], C: float = LOGISTIC_C,
     regParam = 1 / (C * n) with n training rows; the intercept is free."""
     stats = _fit_stats(train, features)
     shell = HomeWinModel("logistic", features, stats, None)
-    data = _training_vectors(shell, train)
+    data = _training_vectors(shell, train, rows_per_partition=200_000)
     n = data.count()
     lr = LogisticRegression(featuresCol="_features", labelCol="label", maxIter=max_iter,
                             regParam=1.0 / (C * n), elasticNetParam=0.0, standardization=False,
