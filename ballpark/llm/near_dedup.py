@@ -119,16 +119,16 @@ def _compared(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     """``pairs`` (doc_id, center) with whether they are linked, and rare, the shingles by
     which documents with the same center find each other: the first ones of the set,
     when those that the center lacks come first, as many as two similar sets can't both
-    do without."""
+    do without. size counts the set and shared what the center has of it."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, center_set = None, None
         for batch in batches:
-            linked, rare = [], []
+            linked, rare, sizes, shared = [], [], [], []
             for center, text, own, other_text, other in zip(
                     batch.column(1).to_pylist(), *(batch.column(i) for i in (2, 3, 4, 5)), strict=True):
                 if likeness(np.frombuffer(own.as_py(), np.uint16), np.frombuffer(other.as_py(), np.uint16)) < UNLIKE:
-                    linked.append(False)
-                    rare.append([])
+                    for column, value in ((linked, False), (rare, []), (sizes, 0), (shared, 0)):
+                        column.append(value)
                     continue
                 if center != known:
                     known, center_set = center, shingles(other_text.as_py(), words)
@@ -137,17 +137,20 @@ def _compared(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
                 common = center_set[at] == found
                 both = int(common.sum())
                 linked.append(100 * both >= percent * (len(found) + len(center_set) - both))
+                sizes.append(len(found))
+                shared.append(both)
                 count = len(found) - -(-percent * len(found) // 100) + 1
                 rare.append(np.concatenate([found[~common], found[common]])[:count].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()),
-                 pa.array(rare, pa.list_(pa.int64()))], ["doc_id", "center", "linked", "rare"])
+                 pa.array(rare, pa.list_(pa.int64())), pa.array(sizes, pa.int64()), pa.array(shared, pa.int64())],
+                ["doc_id", "center", "linked", "rare", "size", "shared"])
 
     centers = texts.toDF("center", "center_text", "center_sketch")
     return (pairs.join(texts, "doc_id").join(centers, "center")
             .select("doc_id", "center", "text", "sketch", "center_text", "center_sketch")
             .sortWithinPartitions("center")
-            .mapInArrow(compare, "doc_id long, center long, linked boolean, rare array<long>"))
+            .mapInArrow(compare, "doc_id long, center long, linked boolean, rare array<long>, size long, shared long"))
 
 
 def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -185,10 +188,16 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     rare = (compared.where("size(rare) > 0").join(group_of("doc_id", "own"), "doc_id", "left")
             .join(group_of("center", "central"), "center", "left")
             .select("center", F.coalesce("own", "doc_id").alias("own"),
-                    F.coalesce("central", "center").alias("central"), "doc_id", F.explode("rare").alias("shingle")))
-    apart = rare.where("own != central").select("center", "shingle", F.col("doc_id").alias("other"),
-                                                F.col("own").alias("other_own"))
-    more = (apart.join(rare, ["center", "shingle"]).where("own != other_own")
+                    F.coalesce("central", "center").alias("central"), "doc_id", "size", "shared",
+                    F.explode("rare").alias("shingle")))
+    apart = rare.where("own != central").select(
+        "center", "shingle", F.col("doc_id").alias("other"), F.col("own").alias("other_own"),
+        F.col("size").alias("other_size"), F.col("shared").alias("other_shared"))
+    # Two sets have no more in common than the center's part and the rest of either allow.
+    common = (F.least("shared", "other_shared")
+              + F.least(F.col("size") - F.col("shared"), F.col("other_size") - F.col("other_shared")))
+    possible = common * 100 >= (F.col("size") + F.col("other_size") - common) * percent
+    more = (apart.join(rare, ["center", "shingle"]).where((F.col("own") != F.col("other_own")) & possible)
             .select(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("center"))
             .distinct())
     more = _compared(more, texts, words, percent).where("linked").select("doc_id", "center")
