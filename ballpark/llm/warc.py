@@ -131,9 +131,10 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = 1 << 30, shar
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root)
     order = ["shard", F.col("page_id").asc_nulls_first(), F.col("refers_to").desc_nulls_last()]
-    written = stored(both.repartition("shard").sortWithinPartitions(*order).mapInArrow(write, FILES), "files")
+    tasks = max(1, len(set(shards)))  # a number keeps small shards from being put together
+    written = stored(both.repartition(tasks, "shard").sortWithinPartitions(*order).mapInArrow(write, FILES), "files")
     path = f"{folder}/manifest"
-    written.repartition("name").mapInArrow(rename, FILES).write.parquet(path)
+    written.repartition(tasks, "name").mapInArrow(rename, FILES).write.parquet(path)
     return pages.sparkSession.read.schema(written.schema).parquet(path)
 
 
@@ -192,7 +193,7 @@ def read_archive(manifest: DataFrame, folder: str, payloads: bool = True) -> Dat
                             rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return manifest.select("name").repartition("name").mapInArrow(read, RECORDS)
+    return manifest.select("name").repartition(max(1, manifest.count()), "name").mapInArrow(read, RECORDS)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
