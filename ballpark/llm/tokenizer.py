@@ -33,7 +33,7 @@ LATIN_SPLIT = re.compile(SPLIT.replace(r"\p{L}", "A-Za-zÀ-ÖØ-öø-ɏ").replac
                          .replace(" ?A-Za-zÀ-ÖØ-öø-ɏ+", " ?[A-Za-zÀ-ÖØ-öø-ɏ]+").replace(" ?0-9+", " ?[0-9]+"))
 FULL_SPLIT = regex.compile(SPLIT)
 #: States or words kept in memory before a worker starts afresh.
-STATES, WORDS = 200_000, 600_000
+STATES, WORDS = 60_000, 200_000
 #: Tokens decoded at a time.
 CHUNK = 4096
 
