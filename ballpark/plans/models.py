@@ -137,7 +137,7 @@ def _training_vectors(shell: "HomeWinModel", train: DataFrame,
                                        .alias("label"))
     if rows_per_partition:
         n = train.count()
-        data = data.repartition(max(1, min(-(-n // rows_per_partition), 4096)))
+        data = data.repartition(max(1, -(-n // rows_per_partition)))
     data = data.persist()
     data.count()
     return data

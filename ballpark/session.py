@@ -62,13 +62,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder name under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/ballpark_runs/{job}/{uuid.uuid4().hex}"
-
-
-def cut_lineage(df):
-    """Materialise ``df`` into the shared checkpoint folder when one is set,
-    so a lost executor recomputes from the checkpoint, not the whole plan.
-    Without a checkpoint folder the plan is returned unchanged."""
-    spark = df.sparkSession
-    if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
-    return df
