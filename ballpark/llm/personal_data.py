@@ -153,8 +153,10 @@ class SegmentModel:
 def fit(documents: DataFrame, sample: int = 2000, rounds: int = 4) -> SegmentModel:
     """Train on the whole texts of at most ``sample`` documents with a digit or an at
     sign, those with the smallest hashes of their ids. The patterns label them."""
-    rows = (documents.select("doc_id", "text").where(F.col("text").rlike("[0-9@]"))
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).collect())
+    some = (documents.where(F.col("text").rlike("[0-9@]") & F.col("doc_id").isNotNull()).select("doc_id")
+            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
+    rows = documents.select("doc_id", "text").join(F.broadcast(some), "doc_id").collect()
+    rows.sort(key=lambda row: (row["doc_id"], row["text"] or ""))
     cases = []
     for row in rows:
         spans = set(pattern_spans(row["text"]))
