@@ -60,6 +60,14 @@ def test_estimate_is_close():
     assert abs(near_dedup.likeness(near_dedup.sketch(a), near_dedup.sketch(b)) - 0.8) < 0.1
 
 
+def test_fragments_without_common_strings():
+    core = bytes(range(60))
+    unlike = [b"a" * 40 + core + b"b" * 20, b"c" * 40 + core + b"d" * 20]
+    assert list(substring_dedup._candidates(unlike)) == []
+    alike = [b"a" * 20 + core * 2, b"c" * 10 + core * 2]
+    assert list(substring_dedup._candidates(alike)) == [(0, 20, 140), (1, 10, 130)]
+
+
 def test_repeats_are_cut(documents, nothing):
     seen, expected = set(), set()
     for i, text in enumerate(TEXTS):
