@@ -33,7 +33,7 @@ LATIN_SPLIT = re.compile(SPLIT.replace(r"\p{L}", "A-Za-zÀ-ÖØ-öø-ɏ").replac
                          .replace(" ?A-Za-zÀ-ÖØ-öø-ɏ+", " ?[A-Za-zÀ-ÖØ-öø-ɏ]+").replace(" ?0-9+", " ?[0-9]+"))
 FULL_SPLIT = regex.compile(SPLIT)
 #: States or words kept in memory before a worker starts afresh.
-STATES, WORDS = 60_000, 200_000
+STATES, WORDS = 150_000, 200_000
 #: Tokens decoded at a time.
 CHUNK = 4096
 
@@ -73,7 +73,8 @@ class Transducer:
 
     def _restart(self) -> None:
         start = ((0, b""),)
-        self.number, self.states, self.moves = {start: 0}, [start], [{}]
+        self.number, self.states = {start: 0}, [start]
+        self.moves: dict[int, tuple[int, int, int, bool]] = {}
 
     def halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens whose merge makes this one; None for a single byte, and
@@ -115,15 +116,16 @@ class Transducer:
         key = before, token
         found = self.adjacent.get(key)
         if found is None:
-            if len(self.adjacent) >= 4 * STATES:
+            if len(self.adjacent) >= 2 * STATES:
                 self.adjacent.clear()
             found = self.adjacent[key] = self._apart(before, token)
         return found
 
-    def _move(self, state: int, byte: int) -> tuple[int, bytes, bool]:
-        """The next state, the token that ends here, and whether it is certain."""
-        after, ended = [], b""
-        for node, before in self.states[state]:
+    def _move(self, key: int) -> tuple[int, int, int, bool]:
+        """For a state, times 256, plus a byte: the next state, times 256, the rank and
+        length of the token that ends here, and whether it is certain."""
+        after, ended, byte = [], b"", key & 255
+        for node, before in self.states[key >> 8]:
             below = self.tree[node].get(byte)
             if below is None:
                 continue
@@ -138,32 +140,35 @@ class Transducer:
         if number is None:
             number = self.number[after] = len(self.states)
             self.states.append(after)
-            self.moves.append({})
-        move = self.moves[state][byte] = number, ended, certain
+        move = self.moves[key] = number << 8, self.ranks.get(ended, -1), len(ended), certain
         return move
 
     def encode(self, word: bytes) -> list[int]:
         """The tokens of one match of the split pattern."""
-        ranks, moves = self.ranks, self.moves
-        if word in ranks:
-            return [ranks[word]]
-        if len(moves) >= STATES:
+        if word in self.ranks:
+            return [self.ranks[word]]
+        if len(self.states) >= STATES:
             self._restart()
-            moves = self.moves
-        state, done, ends, out = 0, 0, [], []
+        known, state, open_ends, out = self.moves.get, 0, [], []
         for byte in word:
-            move = moves[state].get(byte) or self._move(state, byte)
+            move = known(state + byte) or self._move(state + byte)
+            open_ends.append(move)
             state = move[0]
-            ends.append(move[1])
-            if move[2] or len(ends) == len(word) - done:
-                back, at = [], len(ends)
-                while at:
-                    back.append(ranks[ends[at - 1]])
-                    at -= len(ends[at - 1])
-                out += reversed(back)
-                done += len(ends)
-                ends.clear()
-        return out
+            if move[3]:
+                out += self._path(open_ends)
+                open_ends = []
+        return out + self._path(open_ends)
+
+    @staticmethod
+    def _path(ends: list[tuple[int, int, int, bool]]) -> list[int]:
+        """The tokens that lead to the last of these places, each from where it starts."""
+        back, at = [], len(ends)
+        while at:
+            _, rank, length, _ = ends[at - 1]
+            back.append(rank)
+            at -= length
+        back.reverse()
+        return back
 
 
 @lru_cache(maxsize=1)
