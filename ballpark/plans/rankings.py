@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ballpark.operators import group_minmax, rank_desc
 from ballpark.plans.seasons import PLAYER_SEASON_SQL, player_season
+from ballpark.session import new_run_dir
 from ballpark.sources import Tables, write_table
 
 # Statistics scaled per season and how they enter each subscore.
@@ -45,8 +46,11 @@ def scored_seasons(ps: DataFrame) -> DataFrame:
 
 def season_rankings_full(ps: DataFrame) -> DataFrame:
     """Scored player-seasons with ``rank_in_year`` and every player-season
-    column (used by careers and team scores)."""
-    return rank_desc(scored_seasons(ps), ["yearID"], "OverallScore", out="rank_in_year")
+    column (used by careers and team scores). Ranks are joined back by score, so the
+    scores are written first: computed twice, their last bits could differ."""
+    spark = ps.sparkSession
+    path = write_table(scored_seasons(ps), f"{new_run_dir(spark, 'season_rankings')}/scored")
+    return rank_desc(spark.read.parquet(path), ["yearID"], "OverallScore", out="rank_in_year")
 
 
 def season_rankings(people, batting, pitching, fielding) -> DataFrame:
