@@ -119,15 +119,17 @@ def _compared(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     """``pairs`` (doc_id, center) with whether they are linked, and rare, the shingles by
     which documents with the same center find each other: the first ones of the set,
     when those that the center lacks come first, as many as two similar sets can't both
-    do without. size counts the set and shared what the center has of it."""
+    do without. size counts the set and shared what the center has of it; extra and missing
+    are the shingles that only the document and only the center has."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, center_set = None, None
         for batch in batches:
-            linked, rare, sizes, shared = [], [], [], []
+            linked, rare, sizes, shared, extra, missing = [], [], [], [], [], []
             for center, text, own, other_text, other in zip(
                     batch.column(1).to_pylist(), *(batch.column(i) for i in (2, 3, 4, 5)), strict=True):
                 if likeness(np.frombuffer(own.as_py(), np.uint16), np.frombuffer(other.as_py(), np.uint16)) < UNLIKE:
-                    for column, value in ((linked, False), (rare, []), (sizes, 0), (shared, 0)):
+                    for column, value in ((linked, False), (rare, []), (sizes, 0), (shared, 0),
+                                          (extra, []), (missing, [])):
                         column.append(value)
                     continue
                 if center != known:
@@ -141,16 +143,33 @@ def _compared(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
                 shared.append(both)
                 count = len(found) - -(-percent * len(found) // 100) + 1
                 rare.append(np.concatenate([found[~common], found[common]])[:count].view(np.int64))
+                extra.append(found[~common].view(np.int64))
+                missing.append(np.delete(center_set, at[common]).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()),
-                 pa.array(rare, pa.list_(pa.int64())), pa.array(sizes, pa.int64()), pa.array(shared, pa.int64())],
-                ["doc_id", "center", "linked", "rare", "size", "shared"])
+                 pa.array(rare, pa.list_(pa.int64())), pa.array(sizes, pa.int64()), pa.array(shared, pa.int64()),
+                 pa.array(extra, pa.list_(pa.int64())), pa.array(missing, pa.list_(pa.int64()))],
+                ["doc_id", "center", "linked", "rare", "size", "shared", "extra", "missing"])
 
     centers = texts.toDF("center", "center_text", "center_sketch")
     return (pairs.join(texts, "doc_id").join(centers, "center")
             .select("doc_id", "center", "text", "sketch", "center_text", "center_sketch")
             .sortWithinPartitions("center")
-            .mapInArrow(compare, "doc_id long, center long, linked boolean, rare array<long>, size long, shared long"))
+            .mapInArrow(compare, "doc_id long, center long, linked boolean, rare array<long>, size long, "
+                                 "shared long, extra array<long>, missing array<long>"))
+
+
+def _linked_by_center(pairs: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (center, doc_id, other) that are linked. What two sets have in
+    common follows from how each differs from their center: of the center's shingles all
+    that neither lacks, and besides them the extra ones of both."""
+    one = compared.select("center", "doc_id", "size", "shared", "extra", "missing")
+    two = one.toDF("center", "other", "other_size", "other_shared", "other_extra", "other_missing")
+    common = (F.col("shared") - F.size("other_missing") + F.size(F.array_intersect("missing", "other_missing"))
+              + F.size(F.array_intersect("extra", "other_extra")))
+    return (pairs.join(one, ["center", "doc_id"]).join(two, ["center", "other"])
+            .where(common * 100 >= (F.col("size") + F.col("other_size") - common) * percent)
+            .select("doc_id", F.col("other").alias("center")))
 
 
 def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -198,10 +217,9 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
               + F.least(F.col("size") - F.col("shared"), F.col("other_size") - F.col("other_shared")))
     possible = common * 100 >= (F.col("size") + F.col("other_size") - common) * percent
     more = (apart.join(rare, ["center", "shingle"]).where((F.col("own") != F.col("other_own")) & possible)
-            .select(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("center"))
-            .distinct())
-    more = _compared(more, texts, words, percent).where("linked").select("doc_id", "center")
-    groups = components(links.unionByName(more))
+            .groupBy(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("other"))
+            .agg(F.min("center").alias("center")))
+    groups = components(links.unionByName(_linked_by_center(more, compared, percent)))
 
     named = (sets.select("content", F.col("first.doc_id").alias("node")).join(groups, "node", "left")
              .select("content", F.coalesce("component", "node").alias("component")))
