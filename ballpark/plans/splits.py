@@ -73,24 +73,27 @@ def priority_sample(items: DataFrame, priority: F.Column, size: int = 1000, alph
     (N * p_i)^-beta scaled by their largest value in the sample.
 
     Items get prefix sums of priority^alpha in a seeded-hash order (chunked,
-    so no single task sorts everything). Each draw is a seeded uniform point
-    in [0, total); both draws and item intervals are bucketed on a grid of
+    so no single task sorts everything). The sums are of whole numbers, shares
+    of 2^60, so that neighbouring intervals meet exactly and each draw hits one
+    item. Each draw is a seeded uniform point below the last sum; both draws and item intervals are bucketed on a grid of
     ``cells`` so the interval lookup is an equi-join plus a range check."""
     x = items.withColumn("_w", F.pow(priority, F.lit(alpha)))
     x = x.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in items.columns]))
-    x = x.withColumn("_k", F.lit(0))
-    x = sequence_stats(x, ["_k"], [F.col("_h")], F.shiftright(F.col("_h"), 64 - 10),
-                       sums={"_w": "_hi"})
     tot = x.agg(F.sum("_w").alias("s"), F.count(F.lit(1)).alias("n")).first()
     total, n = float(tot["s"]), int(tot["n"])
-    x = x.withColumn("_lo", F.col("_hi") - F.col("_w"))
-    cell = lambda v: F.least(F.floor(v / F.lit(total) * cells), F.lit(cells - 1)).cast("int")
+    x = x.withColumn("_k", F.lit(0)).withColumn(
+        "_share", F.round(F.col("_w") / F.lit(total) * F.lit(float(1 << 60))).cast("long"))
+    end = x.agg(F.sum("_share")).first()[0]
+    x = sequence_stats(x, ["_k"], [F.col("_h")], F.shiftright(F.col("_h"), 64 - 10),
+                       sums={"_share": "_hi"})
+    x = x.withColumn("_lo", F.col("_hi") - F.col("_share"))
+    cell = lambda v: F.least(F.floor(v / F.lit(end) * cells), F.lit(cells - 1)).cast("int")
     spans = x.withColumn("_cell", F.explode(F.sequence(cell(F.col("_lo")), cell(F.col("_hi")))))
     spark = items.sparkSession
     u = (F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(1 << 53)).cast("double")
          / F.lit(float(1 << 53)))
     draws = spark.range(size).select(F.col("id").alias("draw_no"),
-                                     (u * F.lit(total)).alias("_u"))
+                                     F.least(F.floor(u * F.lit(float(end))), F.lit(end - 1)).alias("_u"))
     draws = draws.withColumn("_cell", cell(F.col("_u")))
     hit = draws.join(spans, "_cell").filter((F.col("_u") >= F.col("_lo"))
                                             & (F.col("_u") < F.col("_hi")))
