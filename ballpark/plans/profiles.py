@@ -93,8 +93,9 @@ def _means(assigned: DataFrame, features, k, old):
 
 
 def fit_profile(z: DataFrame, features: list[str], k_max: int = 8, seed: int = 42,
-                restarts: int = 3, max_iter: int = 300, polish_steps: int = 50):
-    """Centroids for standardised rows ``z``: k = min(k_max, rows)."""
+                restarts: int = 3, max_iter: int = 300):
+    """Centroids for standardised rows ``z``: k = min(k_max, rows). Each is the mean of
+    the rows nearest to it, up to rounding, which depends on the order of summing."""
     n = z.count()
     if n == 0:
         raise ValueError("no team-season rows to cluster")
@@ -110,10 +111,10 @@ def fit_profile(z: DataFrame, features: list[str], k_max: int = 8, seed: int = 4
         if best is None or cost < best[0]:
             best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
     centers = best[1]
-    for _ in range(polish_steps):
+    moved = True
+    while moved:
         new = _means(_assign(z, centers, features), features, len(centers), centers)
-        if new == centers:
-            break
+        moved = any(abs(a - b) > 1e-12 for one, two in zip(new, centers) for a, b in zip(one, two))
         centers = new
     return sorted(centers)
 
