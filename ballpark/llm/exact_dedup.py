@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballpark.llm.row_keys import KEY, first_of_each, with_keys
 from ballpark.llm.storage import stored
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -198,9 +199,13 @@ def exact_groups(documents: DataFrame) -> DataFrame:
 
 
 def distinct_texts(documents: DataFrame) -> DataFrame:
-    """``documents``, whose ids are unique, without all but one copy of each text."""
-    kept = exact_groups(documents).where("doc_id = keep_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi")
+    """``documents`` without all but one copy of each text, the one with the most characters
+    and then the smallest doc_id. Ids may be null or repeat."""
+    rows = with_keys(documents)
+    groups = (exact_groups(rows.select(F.col(KEY).alias("doc_id"), "text"))
+              .select(F.col("doc_id").alias(KEY), F.col("keep_id").alias("group")))
+    longest = -F.coalesce(F.char_length("text"), F.lit(0))
+    return first_of_each(rows, groups, longest).select(*documents.columns)
 
 
 def duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Mixing the sources of a corpus to target weights.
 
 Every source gets a budget of words. Documents are taken in the order of a hash of
-their ids, so that a source's share is a threshold on that hash. Histograms of words
+their ids and texts, so that a source's share is a threshold on that hash. Histograms of words
 by source and hash digits find it: only the one bucket that the budget ends in is
 looked at again, by its next digits, and no document is ever sorted.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ballpark.llm.row_keys import KEY, with_keys
 from ballpark.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -51,18 +52,19 @@ def _digit(place: int) -> Column:
     return F.shiftright("point", BITS * (DIGITS - 1 - place)).bitwiseAND(2**BITS - 1)
 
 
-def mixed(documents: DataFrame, share: float = 1.5, weights: tuple[int, ...] = (3, 1, 2)) -> DataFrame:
-    """How often the mix takes each document: doc_id, size, source_size, target and
-    copies (0, 1 or 2).
+def mixed(documents: DataFrame, share: float = 1.5, weights: tuple[int, ...] = (3, 1, 2),
+          key: str = "doc_id") -> DataFrame:
+    """How often the mix takes each document: doc_id, or the column ``key`` in its place,
+    size, source_size, target and copies (0, 1 or 2).
 
     A source is taken whole as often as its target allows, and the rest of the target
     by hash. Repeated rows are taken alike. A document without words, or of a source
-    without any, is taken as the others but adds nothing. Only ids decide, so that
-    another run takes the same.
+    without any, is taken as the others but adds nothing. Only ids and texts decide, so
+    that another run takes the same, and documents without an id are taken one by one.
     """
-    point = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - BITS * DIGITS)
+    point = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - BITS * DIGITS)
     rows = stored(documents.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        key, "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         point.alias("point")), "sizes")
     first = rows.groupBy("source", _digit(0).alias("digit")).agg(F.sum("size").alias("words"))
     targets = source_targets(first.groupBy("source").agg(F.sum("words").alias("source_size")), share, weights)
@@ -96,16 +98,16 @@ def mixed(documents: DataFrame, share: float = 1.5, weights: tuple[int, ...] = (
     extra = (F.when(F.col("left") <= 0, 0).when(F.col("left") >= F.col("words"), 1)
              .otherwise((F.col("point") < F.col("threshold")).cast("int")))
     return (rows.join(plan, F.col("source").eqNullSafe(F.col("of")) & (_digit(0) == F.col("digit")))
-            .select("doc_id", "size", "source_size", "target",
+            .select(key, "size", "source_size", "target",
                     (F.col("whole") + F.coalesce(extra, F.lit(0))).alias("copies")))
 
 
 def repeated(documents: DataFrame) -> DataFrame:
-    """The mix itself: each document as often as it is taken, ids being unique."""
-    copies = mixed(documents).where("copies > 0").select("doc_id", "copies")
-    return (documents.join(copies, "doc_id")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(*documents.columns))
+    """The mix itself: each document as often as it is taken. Ids may be null or repeat."""
+    rows = with_keys(documents)
+    times = (mixed(rows, key=KEY).where("copies > 0")
+             .select(KEY, F.explode(F.sequence(F.lit(1), "copies"))).select(KEY))
+    return rows.join(times, KEY).select(*documents.columns)
 
 
 def mixed_sizes(spark: SparkSession, folder: str) -> DataFrame:

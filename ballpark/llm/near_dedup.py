@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from ballpark.llm.components import components
+from ballpark.llm.row_keys import KEY, first_of_each, with_keys
 from ballpark.llm.storage import stored
 
 REGISTERS, MANTISSA = 384, 10
@@ -228,9 +229,12 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
-    """``documents`` without all but one of each group of near duplicates."""
-    kept = similar_groups(documents).where("doc_id = component_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi")
+    """``documents`` without all but one of each group of near duplicates, the one with the
+    smallest doc_id. Ids may be null or repeat."""
+    rows = with_keys(documents)
+    groups = (similar_groups(rows.select(F.col(KEY).alias("doc_id"), "text"))
+              .select(F.col("doc_id").alias(KEY), F.col("component_id").alias("group")))
+    return first_of_each(rows, groups).select(*documents.columns)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

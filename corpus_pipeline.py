@@ -2,7 +2,8 @@
 
 Each stage takes what the one before it kept. Toxic documents go, then all but one copy
 of every text and all but one of every group of near duplicates; the rest is mixed to the
-sources' target weights and encoded.
+sources' target weights and encoded. The first stage gives every row a key, by which the
+later ones choose rows, as ids may be missing or repeat.
 """
 
 from __future__ import annotations
@@ -10,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ballpark.llm import exact_dedup, mixing, near_dedup, tokenizer, toxicity
+from ballpark.llm.row_keys import keyed
 from ballpark.llm.storage import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a classifier trained on the table labels doesn't reject."""
-    return toxicity.without_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return keyed(toxicity.without_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

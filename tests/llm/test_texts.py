@@ -38,6 +38,24 @@ def test_exact_groups(documents, nothing):
     assert exact_dedup.exact_groups(nothing).count() == 0
 
 
+def test_rows_without_own_ids(spark):
+    def texts(table):
+        return sorted(row.text for row in table.collect())
+
+    plain = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcdef"]
+    ids = [None, None, 1, 1, 2, 3]
+    rows = spark.createDataFrame(
+        [(i, text, "s", 5) for i, text in zip(ids, plain, strict=True)] * 3,
+        "doc_id long, text string, source string, copy int")
+    once = exact_dedup.distinct_texts(rows)
+    assert texts(once) == plain
+    assert texts(near_dedup.one_of_each(rows)) == plain
+    assert texts(near_dedup.one_of_each(once)) == plain
+    mix = mixing.repeated(once)
+    assert set(texts(mix)) == set(plain) and mix.count() == 9  # one and a half times as many words
+    assert {row.copy for row in mix.collect()} == {5}
+
+
 def test_trie_hands_on_its_largest_subtree():
     trie = exact_dedup.PatriciaTrie()
     for text in (b"", b"abc", b"abd", b"ab", b"xyz", b"abc"):
