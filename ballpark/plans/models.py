@@ -436,11 +436,10 @@ def cluster_matchup_home_rates_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def rolling_origin_backtest_job(spark: SparkSession, data_dir: str,
-                                kinds: tuple[str, ...] = ("logistic",)) -> DataFrame:
-    """For each season after the first, retrain on all earlier seasons and
-    score that season: accuracy per season and model beside the season's
-    majority baseline. ``kinds`` may add "boosted"; each boosted refit is a
-    400-tree run, so it is opt-in."""
+                                kinds: tuple[str, ...] = ("logistic", "boosted")) -> DataFrame:
+    """For each season after the first, retrain both models on all earlier
+    seasons and score that season: accuracy per season and model beside the
+    season's majority baseline."""
     ctx = season_context(spark, data_dir)
     games = ctx.games.drop("split")
     years = sorted(r[0] for r in games.select("yearID").distinct().collect())
