@@ -136,6 +136,27 @@ def test_license_notices(spark, nothing):
     assert licenses.license_notices(nothing).count() == 0
 
 
+def test_license_notices_among_other_text(spark):
+    mit = next(text for name, text in licenses.TEMPLATES if name == "MIT" and len(text) > 100).split()
+    bsd = {name: max((text for n, text in licenses.TEMPLATES if n == name), key=len)
+           for name in ("BSD-2-Clause", "BSD-3-Clause")}
+    comment = "\n".join([" * " + " ".join(mit[i:i + 9]) for i in range(0, len(mit), 9)])
+    cases = [
+        ("Released under the MIT License. See LICENSE for details.", {("MIT", 1)}),
+        ("This project is licensed under the MIT License - see the LICENSE file for details.", {("MIT", 1)}),
+        ("/*\n * Copyright (c) the authors\n *\n" + comment + "\n *\n * The above notice stays.\n */", {("MIT", 1)}),
+        ("Copyright the authors. " + bsd["BSD-2-Clause"] + " And more.", {("BSD-2-Clause", 1)}),
+        ("Copyright the authors. " + bsd["BSD-3-Clause"] + " And more.", {("BSD-3-Clause", 1)}),
+        ("Released under the MIT License. Licensed under the Apache License, Version 2.0. Thanks.",
+         {("MIT", 1), ("Apache-2.0", 1)}),
+        ("Released under the MIT License.\nText.\n\nReleased under the MIT License.", {("MIT", 2)}),
+        ("The licence of a driver is not a notice, nor is the General Public.", set())]
+    table = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = licenses.license_notices(table).collect()
+    for i, (_, expected) in enumerate(cases):
+        assert {(row.license, row.notices) for row in found if row.doc_id == i} == expected, i
+
+
 def test_personal_data(spark, nothing):
     # All addresses and numbers are made up for the test.
     texts = [None, "", "a.b@c.example and 1.2.3.4, 1.2.3.400", "4111 1111 1111 1111 or +1 (248) 555-0159", "a@b@c.de"]
