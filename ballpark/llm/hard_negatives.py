@@ -68,10 +68,8 @@ def _first(found: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, -found))[:k]
 
 
-def _blocks(rows: DataFrame, anchors: DataFrame, search, schema: str) -> DataFrame:
-    """``search`` (a table of candidates and one of anchors) for each pair of their blocks."""
-    cells, groups = rows.count() // CANDIDATES + 1, anchors.select("anchor_id").count() // ANCHORS + 1
-
+def _blocks(rows: DataFrame, anchors: DataFrame, cells: int, groups: int, search, schema: str) -> DataFrame:
+    """``search`` (a table of candidates and one of anchors) for each pair of their ``cells`` and ``groups``."""
     def dealt(name: str, count: int) -> Column:
         return F.pmod(F.xxhash64(name), F.lit(count))
 
@@ -90,9 +88,9 @@ def _table(columns: list, schema: str) -> pa.Table:
                      for column, (_, kind) in zip(columns, fields, strict=True)], [name for name, _ in fields])
 
 
-def hard_negatives(vectors: DataFrame, anchors: Column | str, positives: int = 5, negatives: int = 10,
+def hard_negatives(vectors: DataFrame, anchors: str, positives: int = 5, negatives: int = 10,
                    low: int = 30, high: int = 90) -> DataFrame:
-    """For each row of ``vectors`` (vec_id, label, vector of longs) that ``anchors`` selects: its
+    """For each row of ``vectors`` (vec_id, label, vector of longs) that the condition ``anchors`` selects: its
     ``positives`` best other rows of the same label, and for each of these the ``negatives`` best rows
     of other labels that score from ``low`` to ``high`` percent of it. Columns: anchor_id, positive_id,
     rank from 1, negative_id, positive_score and negative_score.
@@ -104,7 +102,8 @@ def hard_negatives(vectors: DataFrame, anchors: Column | str, positives: int = 5
     rows = (vectors.where("vec_id is not null and label is not null and vector is not null")
             .select(F.col("vec_id").cast("long"), F.struct(F.col("label").cast("int").alias("label"), "vector").alias("row"))
             .groupBy("vec_id").agg(F.min("row").alias("row")).select("vec_id", "row.label", "row.vector"))
-    width = max(rows.agg(F.max(F.size("vector"))).first()[0] or 0, 1)
+    count, asked_count, width = rows.agg(F.count("*"), F.count_if(F.expr(anchors)), F.max(F.size("vector"))).first()
+    cells, groups, width = count // CANDIDATES + 1, asked_count // ANCHORS + 1, max(width or 0, 1)
     asked = rows.where(anchors).select(F.col("vec_id").alias("anchor_id"), F.col("label").alias("anchor_label"),
                                        F.col("vector").alias("anchor"))
 
@@ -129,7 +128,7 @@ def hard_negatives(vectors: DataFrame, anchors: Column | str, positives: int = 5
         return _table(out, POSITIVES)
 
     order = Window.partitionBy("anchor_id").orderBy(F.desc("positive_score"), "positive_id")
-    nearest = (_blocks(rows, asked, same_label, POSITIVES)
+    nearest = (_blocks(rows, asked, cells, groups, same_label, POSITIVES)
                .withColumn("place", F.row_number().over(order)).where(F.col("place") <= positives)
                .groupBy("anchor_id").agg(F.sort_array(F.collect_list(F.struct("place", "positive_id", "positive_score")))
                                          .alias("positives")))
@@ -161,7 +160,7 @@ def hard_negatives(vectors: DataFrame, anchors: Column | str, positives: int = 5
         return _table(out, NEGATIVES)
 
     order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("negative_score"), "negative_id")
-    return (_blocks(rows, asked, other_labels, NEGATIVES)
+    return (_blocks(rows, asked, cells, groups, other_labels, NEGATIVES)
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= negatives)
             .select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"))
 
