@@ -11,34 +11,24 @@ coefficients and trees reach the driver; scoring is a distributed transform.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballpark.operators import latest_per_key, population_stats
 from ballpark.plans.games import ROLL, WEATHER, game_weather, paired_from_log, weather_latest
+from ballpark.plans.home_win import HomeWinModel, feature_array, fit_seasons, season_probability
 from ballpark.plans.profiles import ProfileModel, team_profile
 from ballpark.plans.roster import roster_war_unsorted, top_player_lists, top_players
 from ballpark.plans.schedule import load_valid_schedule, numbered_teams, ordered_pairs, team_list
 from ballpark.plans.splits import SplitError, temporal_split
 from ballpark.plans.teams import team_features
 from ballpark.plans.war import latest_war, player_war
-from ballpark.session import checkpoint_dir, new_run_dir
-from ballpark.sources import Tables, write_table
+from ballpark.session import new_run_dir
+from ballpark.sources import Tables, stored, write_table
 
 ID_COLUMNS = ["gid", "date", "yearID", "homeTeam", "awayTeam", "homeScore", "awayScore"]
 
-# Boosted-tree settings: 400 trees of depth 3, learning rate 0.03, 0.9 row
-# and feature sampling.
-BOOST = dict(maxIter=400, stepSize=0.03, maxDepth=3, subsamplingRate=0.9,
-             featureSubsetStrategy="0.9", seed=42)
-LOGISTIC_C = 1.0
-
 
 def profile_feature_names(profile_cols: list[str]) -> list[str]:
     return ([f"home_{c}" for c in profile_cols] + [f"away_{c}" for c in profile_cols]
@@ -50,7 +40,7 @@ def feature_names(profile_cols: list[str], weather_cols: list[str]) -> list[str]
             + [f"away_{c}" for c in ROLL] + list(weather_cols))
 
 
-def _attach_profiles(games: DataFrame, profile: DataFrame, profile_cols: list[str],
+def attach_profiles(games: DataFrame, profile: DataFrame, profile_cols: list[str],
                      keys_home: list, keys_away: list) -> DataFrame:
     """Join the home and away profile rows (zeros when absent) and add the
     differences and the bias."""
@@ -75,7 +65,7 @@ def game_features(weather_games: DataFrame, profile: DataFrame,
                   profile_cols: list[str]) -> DataFrame:
     """One row per paired game with the same-season profiles of both teams,
     the label ``home_win`` and every model feature as its own column."""
-    g = _attach_profiles(weather_games, profile, profile_cols,
+    g = attach_profiles(weather_games, profile, profile_cols,
                          [("yearID", "yearID")], [("yearID", "yearID")])
     g = g.withColumn("home_win", (F.col("homeScore") > F.col("awayScore")).cast("int"))
     weather = [c for c in WEATHER if c in weather_games.columns]
@@ -84,97 +74,6 @@ def game_features(weather_games: DataFrame, profile: DataFrame,
                     *weather, "home_win")
 
 
-@dataclass
-class HomeWinModel:
-    """A fitted classifier with its feature list and training-row scaler."""
-    kind: str
-    features: list[str]
-    stats: dict
-    model: object
-    meta: dict = field(default_factory=dict)
-
-    def _vector(self, df: DataFrame) -> DataFrame:
-        cols = []
-        for i, f in enumerate(self.features):
-            x = F.coalesce(F.col(f).cast("double"), F.lit(0.0)) if f in df.columns else F.lit(0.0)
-            m, s = self.stats[f]
-            z = F.lit(0.0) if (s is None or s == 0 or m is None) else (x - F.lit(m)) / F.lit(s)
-            cols.append(z.alias(f"_f{i}"))
-        x = df.select("*", *cols)
-        return VectorAssembler(inputCols=[f"_f{i}" for i in range(len(self.features))],
-                               outputCol="_features").transform(x)
-
-    def probability(self, df: DataFrame, out: str = "prob") -> DataFrame:
-        """``df`` plus the probability that the home side wins. Features the
-        model knows but ``df`` lacks count as 0 (aligned by name)."""
-        scored = self.model.transform(self._vector(df))
-        p = vector_to_array(F.col(self.model.getProbabilityCol()))[1]
-        return scored.select(*[F.col(f"`{c}`") for c in df.columns], p.alias(out))
-
-    def save(self, path: str) -> str:
-        self.model.write().overwrite().save(f"{path}/model")
-        spark = SparkSession.getActiveSession()
-        meta = {"kind": self.kind, "features": self.features,
-                "stats": {k: list(v) for k, v in self.stats.items()}, **self.meta}
-        write_table(spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1),
-                    f"{path}/meta")
-        return path
-
-
-def _fit_stats(train: DataFrame, features: list[str]) -> dict:
-    x = train.select(*[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f)
-                       for f in features])
-    return population_stats(x, features)
-
-
-def _training_vectors(shell: "HomeWinModel", train: DataFrame,
-                      rows_per_partition: int | None = None) -> DataFrame:
-    """Standardised training vectors, cached. With ``rows_per_partition`` the
-    vectors are repartitioned to one task per that many rows: a fit that runs
-    one small job per step (L-BFGS) then spends less on scheduling tiny
-    tasks, while large inputs still spread over many tasks."""
-    data = shell._vector(train).select("_features", F.col("home_win").cast("double")
-                                       .alias("label"))
-    if rows_per_partition:
-        n = train.count()
-        data = data.repartition(max(1, -(-n // rows_per_partition)))
-    data = data.persist()
-    data.count()
-    return data
-
-
-def fit_logistic(train: DataFrame, features: list[str], C: float = LOGISTIC_C,
-                 max_iter: int = 1000) -> HomeWinModel:
-    """L2 logistic regression equivalent to C in the sum-of-losses form:
-    regParam = 1 / (C * n) with n training rows; the intercept is free."""
-    stats = _fit_stats(train, features)
-    shell = HomeWinModel("logistic", features, stats, None)
-    data = _training_vectors(shell, train, rows_per_partition=200_000)
-    n = data.count()
-    lr = LogisticRegression(featuresCol="_features", labelCol="label", maxIter=max_iter,
-                            regParam=1.0 / (C * n), elasticNetParam=0.0, standardization=False,
-                            tol=1e-6)
-    shell.model = lr.fit(data)
-    data.unpersist()
-    return shell
-
-
-def fit_boosted(train: DataFrame, features: list[str], **params) -> HomeWinModel:
-    """Gradient-boosted trees (MLlib). The training vectors are cached and,
-    when the cluster names a checkpoint folder, the boosting state is
-    checkpointed every 10 trees to keep lineage short."""
-    p = {**BOOST, **params}
-    stats = _fit_stats(train, features)
-    shell = HomeWinModel("boosted", features, stats, None)
-    data = _training_vectors(shell, train)
-    if checkpoint_dir(train.sparkSession):
-        p.setdefault("checkpointInterval", 10)
-    gbt = GBTClassifier(featuresCol="_features", labelCol="label", **p)
-    shell.model = gbt.fit(data)
-    data.unpersist()
-    return shell
-
-
 def accuracy(model: HomeWinModel, df: DataFrame) -> DataFrame:
     """Rows and accuracy of (probability >= 0.5) against home_win, per split."""
     s = model.probability(df)
@@ -182,8 +81,8 @@ def accuracy(model: HomeWinModel, df: DataFrame) -> DataFrame:
     return s.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.avg(right).alias("accuracy"))
 
 
-# The season context: profile, game features and both models of one data
-# folder, built once per session and reused by every job that needs them.
+# The season context: profile, game features and both models of one data folder, built once for
+# as long as the folder's files stay as they are.
 
 @dataclass
 class SeasonModels:
@@ -192,43 +91,43 @@ class SeasonModels:
     games: DataFrame
     test_year: int
     features: list[str]
-    logistic: HomeWinModel | None = None
-    boosted: HomeWinModel | None = None
+    models: dict[str, HomeWinModel] = field(default_factory=dict)
 
 
-_CONTEXT: dict = {}
+_CONTEXTS: dict[tuple[str, str], tuple[int, SeasonModels]] = {}
 
 
-def _context_key(spark, data_dir):
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+def _version(spark: SparkSession, data_dir: str) -> int:
+    """A number that changes when a file of the folder does. Only the files' names, sizes and times
+    are read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(data_dir))
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 def season_context(spark: SparkSession, data_dir: str) -> SeasonModels:
-    key = _context_key(spark, data_dir)
-    if key in _CONTEXT:
-        return _CONTEXT[key]
+    key, version = (spark.sparkContext.applicationId, data_dir.rstrip("/")), _version(spark, data_dir)
+    if key in _CONTEXTS and _CONTEXTS[key][0] == version:
+        return _CONTEXTS[key][1]
     t = Tables(spark, data_dir)
     feats = team_features(t.people, t.batting, t.pitching, t.fielding, t.optional("appearances"))
     profile, pmodel = team_profile(feats)
-    profile = profile.persist()
+    profile = stored(profile, "team_profile")
     pcols = pmodel.profile_columns()
     weather = game_weather(paired_from_log(t.team_games), weather_latest(t.game_info))
-    games = game_features(weather, profile, pcols)
-    games, test_year = temporal_split(games)
-    games = games.persist()
+    games, test_year = temporal_split(stored(game_features(weather, profile, pcols), "game_features"))
     weather_cols = [c for c in WEATHER if c in games.columns]
     ctx = SeasonModels(profile, pmodel, games, test_year, feature_names(pcols, weather_cols))
-    _CONTEXT[key] = ctx
+    _CONTEXTS[key] = version, ctx
     return ctx
 
 
 def trained(spark: SparkSession, data_dir: str, kind: str) -> HomeWinModel:
+    """The model of the test season, trained on all earlier ones."""
     ctx = season_context(spark, data_dir)
-    if getattr(ctx, kind) is None:
-        train = ctx.games.filter(F.col("split") == "train")
-        fit = fit_logistic if kind == "logistic" else fit_boosted
-        setattr(ctx, kind, fit(train, ctx.features))
-    return getattr(ctx, kind)
+    if kind not in ctx.models:
+        ctx.models[kind] = fit_seasons(ctx.games, ctx.features, [ctx.test_year], (kind,))[kind][ctx.test_year]
+    return ctx.models[kind]
 
 
 def forecast_features(valid: DataFrame, profile: DataFrame, profile_cols: list[str],
@@ -237,7 +136,7 @@ def forecast_features(valid: DataFrame, profile: DataFrame, profile_cols: list[s
     teams (matched on team only, zeros when absent) aligned to ``features``;
     rolling and weather features are 0."""
     ref = profile.filter(F.col("yearID") == ref_year).drop("yearID")
-    g = _attach_profiles(valid, ref, profile_cols, [], [])
+    g = attach_profiles(valid, ref, profile_cols, [], [])
     g = g.withColumn("pred_year", F.year("date")).withColumn("ref_year", F.lit(ref_year))
     cols = [F.col(f) if f in g.columns else F.lit(0.0).alias(f) for f in features]
     return g.select("date", "homeTeam", "awayTeam", "pred_year", "ref_year", *cols)
@@ -259,7 +158,7 @@ def game_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _accuracy_job(spark, data_dir, kind, out_dir=None) -> DataFrame:
     ctx = season_context(spark, data_dir)
     m = trained(spark, data_dir, kind)
-    m.save(f"{out_dir or new_run_dir(spark, 'home_win_' + kind)}/{kind}")
+    m.save(spark, f"{out_dir or new_run_dir(spark, 'home_win_' + kind)}/{kind}")
     acc = accuracy(m, ctx.games)
     return acc.select("split", "rows", "accuracy")
 
@@ -435,28 +334,26 @@ def cluster_matchup_home_rates_job(spark: SparkSession, data_dir: str) -> DataFr
     return agg.withColumn("home_win_rate", F.col("home_wins") / F.col("games"))
 
 
-def rolling_origin_backtest_job(spark: SparkSession, data_dir: str,
-                                kinds: tuple[str, ...] = ("logistic", "boosted")) -> DataFrame:
-    """For each season after the first, retrain both models on all earlier
-    seasons and score that season: accuracy per season and model beside the
-    season's majority baseline."""
-    ctx = season_context(spark, data_dir)
-    games = ctx.games.drop("split")
+def rolling_origin_backtest(games: DataFrame, features: list[str], **boost) -> DataFrame:
+    """For each season after the first, the accuracy of both models trained on all earlier seasons,
+    beside the season's majority baseline: yearID, model, rows and accuracy."""
     years = sorted(r[0] for r in games.select("yearID").distinct().collect())
-    parts = []
-    for y in years[1:]:
-        train = games.filter(F.col("yearID") < y)
-        test = games.filter(F.col("yearID") == y).withColumn("split", F.lit("test"))
-        base = test.agg(F.count(F.lit(1)).alias("rows"), F.avg("home_win").alias("p")).select(
-            F.lit(y).alias("yearID"), F.lit("baseline").alias("model"), "rows",
-            F.greatest("p", 1 - F.col("p")).alias("accuracy"))
-        parts.append(base)
-        for kind in kinds:
-            m = (fit_logistic if kind == "logistic" else fit_boosted)(train, ctx.features)
-            acc = accuracy(m, test).select(F.lit(y).alias("yearID"), F.lit(kind).alias("model"),
-                                           "rows", "accuracy")
-            parts.append(acc.persist())
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if len(years) < 2:
+        raise SplitError("a backtest needs two seasons of games")
+    fitted = fit_seasons(games, features, years[1:], **boost)
+    x = games.filter(F.col("yearID") > years[0]).select("yearID", "home_win",
+                                                        feature_array(games, features).alias("_x"))
+    right = {kind: F.avg(((F.col(kind) >= 0.5).cast("int") == F.col("home_win")).cast("double"))
+             for kind in fitted}
+    scored = x.select("yearID", "home_win", *[season_probability(by_season, F.col("yearID"), F.col("_x")).alias(kind)
+                                              for kind, by_season in fitted.items()])
+    p = F.avg("home_win")
+    seasons = scored.groupBy("yearID").agg(F.count(F.lit(1)).alias("rows"), F.greatest(p, 1 - p).alias("baseline"),
+                                           *[share.alias(kind) for kind, share in right.items()])
+    return seasons.unpivot(["yearID", "rows"], ["baseline", *fitted], "model", "accuracy").select(
+        "yearID", "model", "rows", "accuracy")
+
+
+def rolling_origin_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = season_context(spark, data_dir)
+    return rolling_origin_backtest(ctx.games, ctx.features)

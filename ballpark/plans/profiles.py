@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ballpark.operators import apply_zscore, population_stats
 from ballpark.plans.teams import FEATURE_COLUMNS, TEAM_KEYS, team_features
 from ballpark.session import new_run_dir
-from ballpark.sources import Tables, write_table
+from ballpark.sources import Tables, stored, write_table
 
 
 @dataclass
@@ -110,6 +110,7 @@ def fit_profile(z: DataFrame, features: list[str], k_max: int = 8, seed: int = 4
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
+    vec.unpersist()
     centers = best[1]
     moved = True
     while moved:
@@ -136,9 +137,9 @@ def profile_rows(z: DataFrame, model: ProfileModel, keep: list[str]) -> DataFram
 def team_profile(features: DataFrame, k_max: int = 8, seed: int = 42,
                  restarts: int = 3) -> tuple[DataFrame, ProfileModel]:
     """Fit the profile model on all team-seasons and profile each of them."""
-    features = features.persist()
+    features = stored(features, "team_features")
     stats = population_stats(features, FEATURE_COLUMNS)
-    z = apply_zscore(features, stats, keep=TEAM_KEYS).persist()
+    z = apply_zscore(features, stats, keep=TEAM_KEYS)
     centers = fit_profile(z, FEATURE_COLUMNS, k_max=k_max, seed=seed, restarts=restarts)
     model = ProfileModel(list(FEATURE_COLUMNS), stats, centers)
     return profile_rows(z, model, TEAM_KEYS), model

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ballpark.session import new_run_dir
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 fmt: str = "parquet") -> str:
@@ -25,3 +27,10 @@ def write_csv(df: DataFrame, path: str, order_by: list | None = None) -> str:
     (df.write.mode("overwrite").option("header", "true")
        .option("emptyValue", "").csv(path))
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the shared folder and read back, so that later steps
+    neither repeat its work nor hold it in memory."""
+    path = write_table(df, new_run_dir(df.sparkSession, name))
+    return df.sparkSession.read.schema(df.schema).parquet(path)

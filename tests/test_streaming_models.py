@@ -72,12 +72,10 @@ def test_plans_stay_in_the_jvm(spark, sf0001, job):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_backtest_scores_both_models_each_season(spark, monkeypatch):
+def test_backtest_scores_both_models_each_season(spark):
     rows = [(2000 + i % 3, float(i % 7), int(i % 7 > 3)) for i in range(90)]
-    table = spark.createDataFrame(rows, "yearID int, form double, home_win int").selectExpr("*", "'train' as split")
-    context = models.SeasonModels(None, None, table, 2002, ["form"])
-    monkeypatch.setattr(models, "season_context", lambda *_: context)
-    monkeypatch.setitem(models.BOOST, "maxIter", 2)  # the number of trees doesn't matter here
-    found = models.rolling_origin_backtest_job(spark, "unused").collect()
+    table = spark.createDataFrame(rows, "yearID int, form double, home_win int")
+    found = models.rolling_origin_backtest(table, ["form"], trees=20).collect()
     assert sorted((row.yearID, row.model, row.rows) for row in found) == [
         (year, model, 30) for year in (2001, 2002) for model in ("baseline", "boosted", "logistic")]
+    assert all(row.accuracy == 1 for row in found if row.model == "boosted")
