@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ballpark.functions import gid_date, plain_number
 from ballpark.operators import latest_per_key, sequence_stats
-from ballpark.session import new_run_dir
+from ballpark.session import output_dir
 from ballpark.sources import Tables, write_table
 from ballpark.sources.schemas import TEAM_GAMES
 
@@ -207,7 +207,7 @@ def game_log_load_job(spark: SparkSession, data_dir: str, start_year: int = 2014
     """Load, check and write the log partitioned by season; returns the
     written table."""
     loaded = game_log_load(Tables(spark, data_dir).team_games, start_year, end_year)
-    path = f"{out_dir or new_run_dir(spark, 'game_log')}/team_games"
+    path = f"{out_dir or output_dir(spark, 'game_log', data_dir)}/team_games"
     write_game_log(loaded, path)
     schema = loaded.schema
     return spark.read.schema(schema).parquet(path).select(*loaded.columns)
@@ -230,12 +230,12 @@ def opponent_rolling_form_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather_latest(Tables(spark, data_dir).game_info)
+    return weather_latest(Tables(spark, data_dir).or_empty("game_info"))
 
 
 def game_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return game_weather(paired_games_job(spark, data_dir), weather_latest(t.game_info))
+    return game_weather(paired_games_job(spark, data_dir), weather_latest(t.or_empty("game_info")))
 
 
 def head_to_head_job(spark: SparkSession, data_dir: str) -> DataFrame:

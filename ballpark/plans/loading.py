@@ -4,9 +4,10 @@ upsert that keeps the current game-side table.
 The upsert keeps one row per (gid, team): the row with the latest arrival.
 The choice among rows tied on the latest arrival is a fixed rule (the largest
 remaining values), so merging batches in any order, or merging a batch twice,
-gives the same table. Each merge writes a new table version and then appends
-its number to a commit log; a merge stopped before the commit leaves no
-trace that readers see, and running it again replaces the partial version.
+gives the same table. The table is kept by the year of the game: a merge writes
+new files for the years that its batch touches and then commits them all with one
+file that names their versions. A merge stopped before that leaves no trace that
+readers see, and running it again replaces the partial version.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ballpark.operators import latest_per_key
-from ballpark.session import new_run_dir
+from ballpark.session import new_run_dir, output_dir
 from ballpark.sources import read_optional, read_typed, table_path, write_table
-from ballpark.sources.schemas import SCHEMAS
+from ballpark.sources.schemas import SCHEMAS, TEAM_GAMES
 
-_COMMIT_SCHEMA = T.StructType([T.StructField("version", T.IntegerType())])
+_COMMIT_SCHEMA = T.StructType([T.StructField("version", T.IntegerType()), T.StructField("game_year", T.StringType())])
 
 SEASON_TABLES = ["people", "batting", "pitching", "fielding", "appearances"]
 STINT_TABLES = {"batting", "pitching", "fielding", "appearances"}
@@ -68,43 +69,47 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return out.select(*UPSERT_COLUMNS)
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
+def current_versions(spark: SparkSession, root: str) -> dict[str, int]:
+    """The committed version of each game year."""
     log = read_optional(spark, f"{root}/_commits", _COMMIT_SCHEMA, "parquet")
-    if log is None:
-        return None
-    v = log.agg(F.max("version")).first()[0]
-    return None if v is None else int(v)
+    return {} if log is None else {row[0]: row[1] for row in log.groupBy("game_year").agg(F.max("version")).collect()}
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    v = current_version(spark, root)
-    return None if v is None else spark.read.parquet(f"{root}/v{v:06d}")
-
-
-def upsert(spark: SparkSession, root: str, batch: DataFrame) -> int:
-    """Merge ``batch`` into the table at ``root``; returns the new version."""
-    v = current_version(spark, root)
-    cur = None if v is None else spark.read.parquet(f"{root}/v{v:06d}")
-    nxt = 0 if v is None else v + 1
-    write_table(merge_latest(cur, batch), f"{root}/v{nxt:06d}")
-    (spark.createDataFrame([(nxt,)], _COMMIT_SCHEMA).coalesce(1).write.mode("append")
-     .parquet(f"{root}/_commits"))
-    return nxt
+def read_current(spark: SparkSession, root: str, years: set[str] | None = None) -> DataFrame | None:
+    """The table at ``root``, or only some of its game years; None if there are none."""
+    paths = [f"{root}/v{version:06d}/game_year={year}" for year, version in sorted(current_versions(spark, root).items())
+             if years is None or year in years]
+    schema = T.StructType([TEAM_GAMES[c] for c in UPSERT_COLUMNS])
+    return spark.read.schema(schema).parquet(*paths) if paths else None
 
 
+def upsert(spark: SparkSession, root: str, batch: DataFrame) -> list[str]:
+    """Merge ``batch`` into the table at ``root``; returns the game years it has rewritten."""
+    year = F.coalesce(F.regexp_extract("gid", r"^.{3}([0-9]{4})", 1), F.lit(""))
+    year = F.when(year == "", "none").otherwise(year)
+    years = {row[0] for row in batch.select(year).distinct().collect()}
+    if not years:
+        return []
+    version = max(current_versions(spark, root).values(), default=-1) + 1
+    merged = merge_latest(read_current(spark, root, years), batch).withColumn("game_year", year)
+    merged.write.mode("overwrite").partitionBy("game_year").parquet(f"{root}/v{version:06d}")
+    (spark.createDataFrame([(version, name) for name in sorted(years)], _COMMIT_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(f"{root}/_commits"))
+    return sorted(years)
 
 
 # Jobs -------------------------------------------------------------------------
 
 def season_tables_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return season_tables_load(spark, data_dir, new_run_dir(spark, "season_tables"))
+    return season_tables_load(spark, data_dir, output_dir(spark, "season_tables", data_dir))
 
 
-def game_log_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def game_log_upsert_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge the log season file by season file, in arrival order of the
-    files, into a fresh current table and return its final state."""
+    files, into the current table at ``root`` (by default a new one) and return
+    its final state."""
     from ballpark.sources import Tables
-    root = new_run_dir(spark, "game_log_current")
+    root = root or new_run_dir(spark, "game_log_current")
     log = Tables(spark, data_dir).team_games
     years = sorted(r[0] for r in log.select("source_year").distinct().collect())
     for y in years:

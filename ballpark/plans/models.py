@@ -24,7 +24,7 @@ from ballpark.plans.schedule import load_valid_schedule, numbered_teams, ordered
 from ballpark.plans.splits import SplitError, temporal_split
 from ballpark.plans.teams import team_features
 from ballpark.plans.war import latest_war, player_war
-from ballpark.session import new_run_dir
+from ballpark.session import output_dir
 from ballpark.sources import Tables, stored, write_table
 
 ID_COLUMNS = ["gid", "date", "yearID", "homeTeam", "awayTeam", "homeScore", "awayScore"]
@@ -114,7 +114,7 @@ def season_context(spark: SparkSession, data_dir: str) -> SeasonModels:
     profile, pmodel = team_profile(feats)
     profile = stored(profile, "team_profile")
     pcols = pmodel.profile_columns()
-    weather = game_weather(paired_from_log(t.team_games), weather_latest(t.game_info))
+    weather = game_weather(paired_from_log(t.team_games), weather_latest(t.or_empty("game_info")))
     games, test_year = temporal_split(stored(game_features(weather, profile, pcols), "game_features"))
     weather_cols = [c for c in WEATHER if c in games.columns]
     ctx = SeasonModels(profile, pmodel, games, test_year, feature_names(pcols, weather_cols))
@@ -158,7 +158,7 @@ def game_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _accuracy_job(spark, data_dir, kind, out_dir=None) -> DataFrame:
     ctx = season_context(spark, data_dir)
     m = trained(spark, data_dir, kind)
-    m.save(spark, f"{out_dir or new_run_dir(spark, 'home_win_' + kind)}/{kind}")
+    m.save(spark, f"{out_dir or output_dir(spark, 'home_win_' + kind, data_dir)}/{kind}")
     acc = accuracy(m, ctx.games)
     return acc.select("split", "rows", "accuracy")
 
@@ -203,7 +203,7 @@ def test_season_predictions_job(spark: SparkSession, data_dir: str,
                      for c in ["temp", "wind", "windspeed", "humidity"]],
                    "pred_home_win_prob",
                    (F.col("pred_home_win_prob") * 100).alias("pred_home_win_pct"))
-    path = f"{out_dir or new_run_dir(spark, 'test_season_predictions')}/predictions"
+    path = f"{out_dir or output_dir(spark, 'test_season_predictions', data_dir)}/predictions"
     write_table(out, path)
     return spark.read.parquet(path)
 
@@ -218,12 +218,16 @@ def forecast_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
                              ctx.features)
 
 
-def season_forecast(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    """The forecast table, or None when there is no schedule."""
-    ctx = season_context(spark, data_dir)
+FORECAST = ("date date, homeTeam string, awayTeam string, pred_year int, pred_home_win_prob double, "
+            "pred_home_win_pct double")
+
+
+def season_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast of every valid scheduled game; without rows when there is no schedule."""
     valid = load_valid_schedule(spark, data_dir)
     if valid is None:
-        return None
+        return spark.createDataFrame([], FORECAST)
+    ctx = season_context(spark, data_dir)
     ref = reference_year(ctx.profile)
     ff = forecast_features(valid, ctx.profile, ctx.profile_model.profile_columns(), ref,
                            ctx.features)
@@ -234,16 +238,10 @@ def season_forecast(spark: SparkSession, data_dir: str) -> DataFrame | None:
 
 def season_forecast_job(spark: SparkSession, data_dir: str,
                         out_dir: str | None = None) -> DataFrame:
-    """Forecast every valid scheduled game and write the table; with no
-    schedule the forecast is skipped (an empty table is returned)."""
-    f = season_forecast(spark, data_dir)
-    if f is None:
-        return spark.createDataFrame([], "date date, homeTeam string, awayTeam string, "
-                                         "pred_year int, pred_home_win_prob double, "
-                                         "pred_home_win_pct double")
-    path = f"{out_dir or new_run_dir(spark, 'season_forecast')}/forecast"
-    write_table(f, path)
-    return spark.read.parquet(path)
+    """Forecast every valid scheduled game and write the table."""
+    path = f"{out_dir or output_dir(spark, 'season_forecast', data_dir)}/forecast"
+    write_table(season_forecast(spark, data_dir), path)
+    return spark.read.schema(FORECAST).parquet(path)
 
 
 def pairing_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,34 +264,40 @@ def _first_forecast(forecast: DataFrame) -> DataFrame:
     return first.select("homeTeam", "awayTeam", F.col("_f.pred_home_win_prob").alias("probability"))
 
 
-def matchup_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ordered pair of scheduled teams answered from the forecast."""
+def answered(requests: DataFrame, forecast: DataFrame) -> DataFrame:
+    """``requests`` (homeTeam, awayTeam) with found, whether the forecast has that pairing, and the
+    probability of its earliest game."""
+    first = _first_forecast(forecast).withColumn("found", F.lit(True))
+    return requests.select("homeTeam", "awayTeam").join(first, ["homeTeam", "awayTeam"], "left").select(
+        "homeTeam", "awayTeam", F.coalesce("found", F.lit(False)).alias("found"), "probability")
+
+
+def matchup_lookup_job(spark: SparkSession, data_dir: str, requests: DataFrame | None = None) -> DataFrame:
+    """``requests``, by default every ordered pair of scheduled teams, answered from the forecast."""
     fc = season_forecast(spark, data_dir)
-    valid = load_valid_schedule(spark, data_dir)
-    numbered, n = numbered_teams(team_list(valid))
-    req = ordered_pairs(numbered, n).select("homeTeam", "awayTeam")
-    first = _first_forecast(fc).withColumn("found", F.lit(True))
-    j = req.join(first, ["homeTeam", "awayTeam"], "left")
-    return j.select("homeTeam", "awayTeam", F.coalesce("found", F.lit(False)).alias("found"),
-                    "probability")
+    if requests is None:
+        numbered, n = numbered_teams(team_list(fc))
+        requests = ordered_pairs(numbered, n)
+    return answered(requests, fc)
 
 
-def matchup_cards_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per forecast pairing: probability and both teams' top-10 lists; writes
-    the matchup table for lookup."""
+def matchup_cards_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      requests: DataFrame | None = None) -> DataFrame:
+    """For each of ``requests``, by default every forecast pairing: the probability and both teams'
+    top-10 lists. Writes the matchup table for lookup."""
     t = Tables(spark, data_dir)
     fc = season_forecast(spark, data_dir)
-    first = _first_forecast(fc)
+    first = answered(fc.select("homeTeam", "awayTeam").distinct() if requests is None else requests, fc)
     rw = roster_war_unsorted(t.roster, t.people, latest_war(player_war(t.batting, t.pitching)))
     lists = top_player_lists(top_players(rw))
     empty = F.array().cast(lists.schema["players"].dataType)
     h = lists.select(F.col("teamID").alias("homeTeam"), F.col("players").alias("home_players"))
     a = lists.select(F.col("teamID").alias("awayTeam"), F.col("players").alias("away_players"))
     cards = (first.join(h, "homeTeam", "left").join(a, "awayTeam", "left")
-             .select("homeTeam", "awayTeam", F.lit(True).alias("found"), "probability",
+             .select("homeTeam", "awayTeam", "found", "probability",
                      F.coalesce("home_players", empty).alias("home_players"),
                      F.coalesce("away_players", empty).alias("away_players")))
-    path = f"{out_dir or new_run_dir(spark, 'matchup_cards')}/cards"
+    path = f"{out_dir or output_dir(spark, 'matchup_cards', data_dir)}/cards"
     write_table(cards, path)
     return spark.read.parquet(path)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ballpark.operators import apply_zscore, population_stats
 from ballpark.plans.teams import FEATURE_COLUMNS, TEAM_KEYS, team_features
-from ballpark.session import new_run_dir
+from ballpark.session import output_dir
 from ballpark.sources import Tables, stored, write_table
 
 
@@ -154,7 +154,7 @@ def team_profile_tables(spark: SparkSession, data_dir: str):
 def team_profile_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit, save the model (scaler, centroids, feature list, k) and write the
     profile table; returns the written table."""
-    out_dir = out_dir or new_run_dir(spark, "team_profile")
+    out_dir = out_dir or output_dir(spark, "team_profile", data_dir)
     profile, model = team_profile_tables(spark, data_dir)
     model.save(spark, f"{out_dir}/model")
     write_table(profile, f"{out_dir}/profile")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ballpark.operators import group_minmax, rank_desc
 from ballpark.plans.seasons import PLAYER_SEASON_SQL, player_season
-from ballpark.session import new_run_dir
+from ballpark.session import new_run_dir, output_dir
 from ballpark.sources import Tables, write_table
 
 # Statistics scaled per season and how they enter each subscore.
@@ -93,12 +93,16 @@ def _inputs(spark, data_dir):
     return t.people, t.batting, t.pitching, t.fielding
 
 
-def season_rankings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return season_rankings(*_inputs(spark, data_dir))
+def season_rankings_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the season table, replacing an earlier version, and return it."""
+    path = f"{out_dir or output_dir(spark, 'season_rankings', data_dir)}/season_rankings"
+    return spark.read.parquet(write_season_rankings(season_rankings(*_inputs(spark, data_dir)), path))
 
 
-def career_rankings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return career_rankings(*_inputs(spark, data_dir))
+def career_rankings_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the career table, replacing an earlier version, and return it."""
+    path = f"{out_dir or output_dir(spark, 'career_rankings', data_dir)}/career_rankings"
+    return spark.read.parquet(write_career_rankings(career_rankings(*_inputs(spark, data_dir)), path))
 
 
 def score_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:

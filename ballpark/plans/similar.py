@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ballpark.plans.rankings import career_rankings_job
-from ballpark.sources import stored
+from ballpark.plans.rankings import career_rankings
+from ballpark.sources import Tables, stored
 
 SCORES = ["career_BattingScore", "career_PitchingScore", "career_FieldingScore"]
 #: Points of a box, and of the sample that sets the boxes' borders.
@@ -135,4 +135,5 @@ def nearest_players(scores: DataFrame, key: str, names: list[str], k: int = 10)
 
 def similar_players_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most similar careers of every player."""
-    return nearest_players(career_rankings_job(spark, data_dir), "playerID", SCORES)
+    t = Tables(spark, data_dir)
+    return nearest_players(career_rankings(t.people, t.batting, t.pitching, t.fielding), "playerID", SCORES)

@@ -9,6 +9,7 @@ warehouse folder (shared storage on a cluster) unless the caller passes a path.
 from __future__ import annotations
 
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -34,21 +35,6 @@ def build_session(app_name: str = "ballpark", master: str | None = None,
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``, registered
-    with the SparkContext; None when the cluster names none."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
-
-
 def shared_root(spark: SparkSession) -> str:
     """Root for tables and stream checkpoints written by jobs: the checkpoint
     folder when set, else the SQL warehouse folder."""
@@ -62,3 +48,10 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder name under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/ballpark_runs/{job}/{uuid.uuid4().hex}"
+
+
+def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where ``job`` writes its tables for the inputs in ``data_dir`` unless it
+    is told another folder: the same one each time, so that a run replaces the
+    tables of the one before."""
+    return f"{shared_root(spark)}/ballpark/{job}/{zlib.crc32(data_dir.rstrip('/').encode()):08x}"

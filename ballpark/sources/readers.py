@@ -8,7 +8,6 @@ prunes unread columns and pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -88,9 +87,10 @@ class Tables:
                                               SCHEMAS[name])
         return self._cache[name]
 
-    def exists(self, name: str) -> bool:
-        p = table_path(self.data_dir, name)
-        return "://" in p or os.path.exists(p)
+    def or_empty(self, name: str) -> DataFrame:
+        """The table, or one without rows if its file is missing."""
+        table = self.optional(name)
+        return self.spark.createDataFrame([], SCHEMAS[name]) if table is None else table
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballpark.plans import pregame, similar
+from ballpark.plans.rankings import career_rankings_job
 from ballpark.plans.splits import SplitError
 from ballpark.plans.teams import team_features
 from ballpark.sources import Tables
@@ -40,7 +41,7 @@ def test_nearest_players_are_exact(spark, monkeypatch, count):
 
 
 def test_similar_careers_match_all_distances(spark, sf0001):
-    careers = similar.career_rankings_job(spark, sf0001).select("playerID", *similar.SCORES).collect()
+    careers = career_rankings_job(spark, sf0001).select("playerID", *similar.SCORES).collect()
     check_neighbours(similar.similar_players_job(spark, sf0001).collect(), {row[0]: tuple(row)[1:] for row in careers}, 10)
 
 

@@ -27,6 +27,19 @@ def test_dedupe_restart_neither_loses_nor_repeats(spark, sf0001, scratch):
     assert first == again
 
 
+@pytest.mark.parametrize("files,per_batch", [(1, None), (3, 1)])
+def test_streams_take_part_files_in_any_order(spark, sf0001, scratch, files, per_batch):
+    run, log = f"{scratch}/parts/{files}", spark.read.parquet(f"{sf0001}/team_games.parquet")
+    for i in range(2):  # the second file brings rows of days that are settled already
+        log.where(F.crc32("gid") % 2 != i).repartition(files).write.parquet(f"{run}/in/team_games_{i}.parquet")
+        for _ in range(2):
+            found = ingest.daily_runs_stream(spark, f"{run}/in", f"{run}/days", f"{run}/days_cp", per_batch)
+            once = ingest.dedupe_stream(spark, f"{run}/in", f"{run}/once", f"{run}/once_cp", per_batch)
+            if i:
+                assert_same_rows(found, duck_for(sf0001), ingest.DAILY_TEAM_RUNS_SQL)
+                assert_same_rows(once, duck_for(sf0001), ingest.GAME_LOG_DEDUPE_SQL)
+
+
 @pytest.fixture(scope="module")
 def ctx(spark, sf0001):
     return models.season_context(spark, sf0001)
@@ -65,7 +78,7 @@ def test_cards_lists_are_top_ten(spark, sf0001, ctx):
         assert w == sorted(w, reverse=True)
 
 
-@pytest.mark.parametrize("job", [war.player_war_job, rankings.season_rankings_job,
+@pytest.mark.parametrize("job", [war.season_total_war_job, rankings.score_percentiles_job,
                                  games.rolling_form_job, games.pick_backtest_job])
 def test_plans_stay_in_the_jvm(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
