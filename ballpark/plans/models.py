@@ -89,7 +89,7 @@ class SeasonModels:
     profile: DataFrame
     profile_model: ProfileModel
     games: DataFrame
-    test_year: int
+    test_year: int | None
     features: list[str]
     models: dict[str, HomeWinModel] = field(default_factory=dict)
 
@@ -115,7 +115,11 @@ def season_context(spark: SparkSession, data_dir: str) -> SeasonModels:
     profile = stored(profile, "team_profile")
     pcols = pmodel.profile_columns()
     weather = game_weather(paired_from_log(t.team_games), weather_latest(t.or_empty("game_info")))
-    games, test_year = temporal_split(stored(game_features(weather, profile, pcols), "game_features"))
+    games = stored(game_features(weather, profile, pcols), "game_features")
+    if games.select("yearID").distinct().count() > 1:
+        games, test_year = temporal_split(games)
+    else:  # features alone, as there is nothing to train on
+        games, test_year = games.withColumn("split", F.lit("test")), None
     weather_cols = [c for c in WEATHER if c in games.columns]
     ctx = SeasonModels(profile, pmodel, games, test_year, feature_names(pcols, weather_cols))
     _CONTEXTS[key] = version, ctx
@@ -125,6 +129,8 @@ def season_context(spark: SparkSession, data_dir: str) -> SeasonModels:
 def trained(spark: SparkSession, data_dir: str, kind: str) -> HomeWinModel:
     """The model of the test season, trained on all earlier ones."""
     ctx = season_context(spark, data_dir)
+    if ctx.test_year is None:
+        raise SplitError("a model needs two seasons of games")
     if kind not in ctx.models:
         ctx.models[kind] = fit_seasons(ctx.games, ctx.features, [ctx.test_year], (kind,))[kind][ctx.test_year]
     return ctx.models[kind]
@@ -302,6 +308,16 @@ def matchup_cards_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(path)
 
 
+def matchup_replies(cards: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each of ``requests`` (homeTeam, awayTeam) with found and reply, the JSON text of the matchup card
+    or of an error."""
+    record = F.to_json(F.struct("probability", "home_players", "away_players"), {"ignoreNullFields": "false"})
+    known = cards.where("found").select("homeTeam", "awayTeam", record.alias("reply"))
+    found = requests.select("homeTeam", "awayTeam").join(known, ["homeTeam", "awayTeam"], "left")
+    return found.select("homeTeam", "awayTeam", F.col("reply").isNotNull().alias("found"),
+                        F.coalesce("reply", F.lit('{"error": "Matchup not found"}')).alias("reply"))
+
+
 def forecast_standings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     fc = season_forecast(spark, data_dir)
     sides = (fc.select(F.col("homeTeam").alias("teamID"), F.col("pred_home_win_prob").alias("w"))
