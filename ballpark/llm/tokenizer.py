@@ -1,22 +1,23 @@
 """Byte-level byte-pair encoding as a finite-state transducer, and its decoding.
 
 A pair-merging vocabulary fixes, for every byte prefix of a word, the one token
-that ends its encoding. The transducer follows all tokens that are still open at
-the current byte. Once only one is, everything before it is certain and is
-emitted, so it looks ahead by few tokens. Its deterministic states are built when
-a text first reaches them.
+that ends its encoding. The transducer's states are the beginnings of tokens, so
+their number is that of the vocabulary's tree; the moves that leave a branch are
+worked out when a text first makes them. Later tokens start within the bytes of the
+current state: what all of these places lead back to is certain and is emitted, so
+it looks ahead by little more than the longest token.
 """
 
 from __future__ import annotations
 
 import base64
 import codecs
-import gc
 import os
 import re
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +33,12 @@ LATIN = re.compile(r"[\t-\r -~À-ÖØ-öø-ɏ]*")
 LATIN_SPLIT = re.compile(SPLIT.replace(r"\p{L}", "A-Za-zÀ-ÖØ-öø-ɏ").replace(r"\p{N}", "0-9")
                          .replace(" ?A-Za-zÀ-ÖØ-öø-ɏ+", " ?[A-Za-zÀ-ÖØ-öø-ɏ]+").replace(" ?0-9+", " ?[0-9]+"))
 FULL_SPLIT = regex.compile(SPLIT)
-#: States or words kept in memory before a worker starts afresh.
-STATES, WORDS = 150_000, 200_000
-#: Tokens decoded at a time.
-CHUNK = 4096
+#: How many words, pairs of tokens and moves a worker remembers.
+WORDS, PAIRS, MOVES = 60_000, 300_000, 100_000
+#: Bytes of a word after which its certain tokens are emitted.
+HELD = 4096
+#: Tokens decoded at a time, and documents handed on at a time.
+CHUNK, ROWS = 4096, 500
 
 
 def split(text: str) -> list[str]:
@@ -49,32 +52,31 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
 
 
 class Transducer:
-    """Encodes words byte by byte. A state is a tuple of open tokens, oldest first:
-    each has its node in the tree of tokens and the token before it. The last one
-    is still empty: it starts at the next byte."""
+    """Encodes words byte by byte. A state is the longest end of the bytes read that begins
+    some token; its tokens are those that may end here. Of these, one alone can follow the
+    token before it."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.tree: list[dict[int, int]] = [{}]
-        self.token: list[bytes | None] = [None]
-        for token in ranks:
+        self.ranks, self.token = ranks, [b""] * (max(ranks.values()) + 1)
+        self.moves: dict[int, int] = {}
+        self.above, self.byte, self.own = array("i", [0]), bytearray(1), array("i", [-1])
+        for token, rank in ranks.items():
+            self.token[rank] = token
             node = 0
             for byte in token:
-                below = self.tree[node].get(byte)
+                below = self.moves.get(node << 8 | byte)
                 if below is None:
-                    below = self.tree[node][byte] = len(self.tree)
-                    self.tree.append({})
-                    self.token.append(None)
+                    below = self.moves[node << 8 | byte] = len(self.own)
+                    self.above.append(node)
+                    self.byte.append(byte)
+                    self.own.append(-1)
                 node = below
-            self.token[node] = token
-        self.adjacent: dict[tuple[bytes, bytes], bool] = {}
+            self.own[node] = rank
+        self.shorter = array("i", [-1]) * len(self.own)
+        self.endings: dict[int, tuple[tuple[int, int], ...]] = {}
+        self.steps: dict[int, tuple[int, tuple[tuple[int, int], ...]]] = {}
+        self.adjacent: dict[int, bool] = {}
         self.made_of: dict[bytes, tuple[bytes, bytes] | None] = {}
-        self._restart()
-
-    def _restart(self) -> None:
-        start = ((0, b""),)
-        self.number, self.states = {start: 0}, [start]
-        self.moves: dict[int, tuple[int, int, int, bool]] = {}
 
     def halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens whose merge makes this one; None for a single byte, and
@@ -112,122 +114,153 @@ class Transducer:
             else:
                 return True
 
-    def _follows(self, before: bytes, token: bytes) -> bool:
-        key = before, token
-        found = self.adjacent.get(key)
-        if found is None:
-            if len(self.adjacent) >= 2 * STATES:
-                self.adjacent.clear()
-            found = self.adjacent[key] = self._apart(before, token)
+    def _follows(self, pair: int) -> bool:
+        """Whether a token can come after another (-1: after none), both in one number."""
+        if len(self.adjacent) >= PAIRS:
+            self.adjacent.clear()
+        before, token = pair >> 32, pair & 0xFFFFFFFF
+        found = self.adjacent[pair] = self._apart(self.token[before] if before >= 0 else b"", self.token[token])
         return found
 
-    def _move(self, key: int) -> tuple[int, int, int, bool]:
-        """For a state, times 256, plus a byte: the next state, times 256, the rank and
-        length of the token that ends here, and whether it is certain."""
-        after, ended, byte = [], b"", key & 255
-        for node, before in self.states[key >> 8]:
-            below = self.tree[node].get(byte)
-            if below is None:
-                continue
-            token = self.token[below]
-            if token is not None and not ended and self._follows(before, token):
-                ended = token
-            if self.tree[below]:
-                after.append((below, before))
-        certain = not after
-        after = (*after, (0, ended))
-        number = self.number.get(after)
-        if number is None:
-            number = self.number[after] = len(self.states)
-            self.states.append(after)
-        move = self.moves[key] = number << 8, self.ranks.get(ended, -1), len(ended), certain
-        return move
+    def _shorter(self, node: int) -> int:
+        """The state of the same bytes without the first, or without as many as it takes."""
+        if node and self.shorter[node] < 0:
+            above = self.above[node]
+            self.shorter[node] = self._move(self._shorter(above), self.byte[node]) if above else 0
+        return self.shorter[node] if node else 0
+
+    def _move(self, node: int, byte: int) -> int:
+        """The state after one more byte."""
+        while node and node << 8 | byte not in self.moves:
+            node = self._shorter(node)
+        return self.moves.get(node << 8 | byte, 0)
+
+    def _step(self, key: int) -> tuple[int, tuple[tuple[int, int], ...]]:
+        """For a state, times 256, plus a byte: the next state, times 256, and the rank and
+        length of the tokens that may end there, the longest first."""
+        node = at = self._move(key >> 8, key & 255)
+        if node not in self.endings:
+            found = []
+            while at:
+                if self.own[at] >= 0:
+                    found.append((self.own[at], len(self.token[self.own[at]])))
+                at = self._shorter(at)
+            self.endings[node] = tuple(found)
+        if len(self.steps) >= MOVES:
+            self.steps.clear()
+        step = self.steps[key] = node << 8, self.endings[node]
+        return step
 
     def encode(self, word: bytes) -> list[int]:
         """The tokens of one match of the split pattern."""
         if word in self.ranks:
             return [self.ranks[word]]
-        if len(self.states) >= STATES:
-            self._restart()
-        known, state, open_ends, out = self.moves.get, 0, [], []
-        for byte in word:
-            move = known(state + byte) or self._move(state + byte)
-            open_ends.append(move)
-            state = move[0]
-            if move[3]:
-                out += self._path(open_ends)
-                open_ends = []
-        return out + self._path(open_ends)
-
-    @staticmethod
-    def _path(ends: list[tuple[int, int, int, bool]]) -> list[int]:
-        """The tokens that lead to the last of these places, each from where it starts."""
-        back, at = [], len(ends)
-        while at:
-            _, rank, length, _ = ends[at - 1]
-            back.append(rank)
-            at -= length
-        back.reverse()
-        return back
+        steps, adjacent = self.steps.get, self.adjacent.get
+        out, state = [], 0
+        last = [-1]  # the last token of the bytes up to each place that is still open
+        for start in range(0, len(word), HELD):
+            for byte in word[start:start + HELD]:
+                state, endings = steps(state + byte) or self._step(state + byte)
+                for rank, length in endings:
+                    pair = last[-length] << 32 | rank
+                    fits = adjacent(pair)
+                    if fits or fits is None and self._follows(pair):
+                        break
+                last.append(rank)
+            if len(word) > HELD:
+                certain = self._certain(last, self._depth(state >> 8))
+                out += self._path(last, certain)
+                del last[:certain]
+        return out + self._path(last, len(last) - 1)
+
+    def _depth(self, node: int) -> int:
+        depth = 0
+        while node:
+            node, depth = self.above[node], depth + 1
+        return depth
+
+    def _certain(self, last: list[int], depth: int) -> int:
+        """The place that all later tokens lead back to. They start within the last ``depth`` bytes."""
+        open_places = set(range(len(last) - 1 - depth, len(last)))
+        while len(open_places) > 1:
+            place = max(open_places)
+            open_places.remove(place)
+            open_places.add(place - len(self.token[last[place]]) if place else 0)
+        return open_places.pop()
+
+    def _path(self, last: list[int], place: int) -> list[int]:
+        """The tokens that lead to a place, each from where it starts."""
+        back = []
+        while place:
+            back.append(last[place])
+            place -= len(self.token[last[place]])
+        return back[::-1]
+
+
+class Encoder(dict):
+    """The tokens of whole texts. Short words are remembered, as their packed tokens; when
+    there are too many, those go that weren't met since the last time."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self.transducer, self.older = Transducer(ranks), {}
+
+    def __missing__(self, word: str) -> bytes:
+        tokens = self.older.get(word)
+        if tokens is None:
+            tokens = array("i", self.transducer.encode(word.encode())).tobytes()
+        if len(word) < 64:
+            if len(self) >= WORDS:
+                self.older = dict(self)
+                self.clear()
+            self[word] = tokens
+        return tokens
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, split(text))), np.int32)
 
 
 @lru_cache(maxsize=1)
-def _encoder(lines: bytes) -> Callable[[str], list[int]]:
-    """The tokens of a word, kept for the next tasks of the same worker."""
-    transducer, known = Transducer(read_ranks(lines)), {}
-
-    def tokens(word: str) -> list[int]:
-        found = known.get(word)
-        if found is None:
-            if len(known) >= WORDS:
-                known.clear()
-            found = transducer.encode(word.encode())
-            if len(word) < 64:
-                known[word] = found
-        return found
+def _encoder(lines: bytes) -> Encoder:
+    """Kept for the next tasks of the same worker."""
+    return Encoder(read_ranks(lines))
+
 
-    return tokens
+def decode(ids: np.ndarray, token: list[bytes]) -> Iterator[str]:
+    """The parts of the text of ``ids``. Tokens may end inside a character: an incremental
+    UTF-8 decoder carries its bytes over to the next ones."""
+    utf8 = codecs.getincrementaldecoder("utf-8")("replace")
+    for start in range(0, len(ids), CHUNK):
+        yield utf8.decode(b"".join(map(token.__getitem__, ids[start:start + CHUNK].tolist())))
+    yield utf8.decode(b"", True)
 
 
 def encoded(text: str | Column, lines: bytes) -> Column:
     """The token ids of each whole text by the ranks in ``lines``, without special
     tokens; null counts as empty."""
     @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = _encoder(lines)
-        gc.disable()  # the transducer has no cycles, and walking its states takes long
-        try:
-            for batch in batches:
-                ids = [np.fromiter(chain.from_iterable(map(tokens, split(value.as_py() or ""))),
-                                   np.int32) for value in batch]
-                ends = np.cumsum([0, *map(len, ids)])
-                yield pa.ListArray.from_arrays(
-                    pa.array(ends, pa.int32()), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
-        finally:
-            gc.enable()
-
-    return encode(text)
+    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(lines)
+        for batch in batches:
+            ids = [encoder.encode(value.as_py() or "") for value in batch]
+            ends = np.cumsum([0, *map(len, ids)])
+            yield pa.ListArray.from_arrays(
+                pa.array(ends, pa.int32()), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
+
+    return ids_of(text)
 
 
 def decoded(ids: str | Column, lines: bytes) -> Column:
-    """The text of each list of token ids. Tokens may end inside a character: an
-    incremental UTF-8 decoder carries its bytes over to the next ones. Bytes that
-    are no UTF-8 become replacement characters; null counts as an empty list."""
+    """The text of each list of token ids. Bytes that are no UTF-8 become replacement
+    characters; null counts as an empty list."""
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = {rank: word for word, rank in read_ranks(lines).items()}.__getitem__
+    def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        token = _encoder(lines).transducer.token
         for batch in batches:
-            texts = []
-            for value in batch:
-                utf8, parts = codecs.getincrementaldecoder("utf-8")("replace"), []
-                numbers = value.values if value.is_valid else []
-                for start in range(0, len(numbers), CHUNK):
-                    some = numbers[start:start + CHUNK].to_pylist()
-                    parts.append(utf8.decode(b"".join(map(token, some))))
-                texts.append("".join(parts) + utf8.decode(b"", True))
-            yield pa.array(texts, pa.string())
+            yield pa.array(["".join(decode(value.values.to_numpy(), token)) if value.is_valid else ""
+                            for value in batch], pa.string())
 
-    return decode(ids)
+    return text_of(ids)
 
 
 def rank_lines(folder: str | None = None) -> bytes:
@@ -241,13 +274,32 @@ def tokenized(documents: DataFrame, lines: bytes | None = None) -> DataFrame:
     return documents.withColumn("ids", encoded("text", lines or rank_lines()))
 
 
+def _digests(encoder: Encoder, text: str) -> tuple[int, str, str]:
+    """How many tokens a text has, and the SHA-256 of their ids and of what they decode to."""
+    ids, numbers, back = encoder.encode(text), sha256(), sha256()
+    for start in range(0, len(ids), CHUNK):
+        numbers.update((("," if start else "") + ",".join(map(str, ids[start:start + CHUNK].tolist()))).encode())
+    for part in decode(ids, encoder.transducer.token):
+        back.update(part.encode())
+    return len(ids), numbers.hexdigest(), back.hexdigest()
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again: doc_id, n_tokens, and the SHA-256 of
-    the ids (decimal, joined by commas) and of the decoded text."""
+    the ids (decimal, joined by commas) and of the decoded text. Both happen in one pass,
+    so that neither ids nor decoded texts leave the task."""
     lines = rank_lines()
-    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    back = tokenized(documents, lines).select("doc_id", "ids", decoded("ids", lines).alias("back"))
-    return back.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("back", 256).alias("decoded_sha256"))
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(lines)
+        for batch in batches:
+            for start in range(0, len(batch), ROWS):
+                some = batch.slice(start, ROWS)
+                found = [_digests(encoder, text.as_py() or "") for text in some.column(1)]
+                yield pa.RecordBatch.from_arrays(
+                    [some.column(0), *map(pa.array, zip(*found, strict=True))],
+                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
