@@ -3,9 +3,11 @@
 A sketch has a register for each of many buckets of hash values: the leading zeros of
 the bucket's smallest value and a few bits after them. Documents that agree in a whole
 band of registers meet. There each is compared with the one document that meets most
-others, first by sketch and then by its set, which links the members of large groups
-without looking at all their pairs. Members that stay apart are compared by rare
-shingles, those that their common neighbour lacks, so that no link is lost.
+others, the center, which links most members of large groups without looking at all their
+pairs. Members that stay apart are described by how they differ from what most members
+have. Two of them are only similar if they share enough of these differences, which is
+tested from the rarest on, so that few pairs are left. Their similarity is estimated from
+the sketches before it is confirmed.
 """
 
 from __future__ import annotations
@@ -14,8 +16,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from ballpark.llm.components import components
@@ -28,8 +31,8 @@ ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27
                 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 #: For each register the order in which an empty one looks for a value to borrow.
 BORROW = np.argsort(np.random.default_rng(7).random((REGISTERS, REGISTERS)), axis=1).argsort(axis=1)
-#: Below this estimate, a meeting in a band was chance.
-UNLIKE = 0.6
+#: How far an estimate may lie below the similarity asked for: eight standard deviations.
+DOUBT = 0.2
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -75,6 +78,12 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return (float((a == b).mean()) - chance) / (1 - chance)
 
 
+@F.arrow_udf(DoubleType())
+def _estimate(one: pa.Array, two: pa.Array) -> pa.Array:
+    return pa.array([likeness(np.frombuffer(a.as_py(), np.uint16), np.frombuffer(b.as_py(), np.uint16))
+                     for a, b in zip(one, two, strict=True)], pa.float64())
+
+
 def band_rows(percent: int) -> int:
     """The most registers for a band with which one similar pair in 100,000 is missed."""
     return max(r for r in range(1, 13) if (1 - (percent / 100) ** r) ** (REGISTERS // r) < 1e-5)
@@ -117,60 +126,93 @@ def _bands(sets: DataFrame, rows: int) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """``pairs`` (doc_id, center) with whether they are linked, and rare, the shingles by
-    which documents with the same center find each other: the first ones of the set,
-    when those that the center lacks come first, as many as two similar sets can't both
-    do without. size counts the set and shared what the center has of it; extra and missing
-    are the shingles that only the document and only the center has."""
+    """``pairs`` (doc_id, center) with whether they are linked, the size of the document's
+    set and unlike, the shingles that only one of the two has."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, center_set = None, None
         for batch in batches:
-            linked, rare, sizes, shared, extra, missing = [], [], [], [], [], []
-            for center, text, own, other_text, other in zip(
-                    batch.column(1).to_pylist(), *(batch.column(i) for i in (2, 3, 4, 5)), strict=True):
-                if likeness(np.frombuffer(own.as_py(), np.uint16), np.frombuffer(other.as_py(), np.uint16)) < UNLIKE:
-                    for column, value in ((linked, False), (rare, []), (sizes, 0), (shared, 0),
-                                          (extra, []), (missing, [])):
-                        column.append(value)
-                    continue
-                if center != known:
-                    known, center_set = center, shingles(other_text.as_py(), words)
-                found = shingles(text.as_py(), words)
-                at = np.minimum(np.searchsorted(center_set, found), len(center_set) - 1)
-                common = center_set[at] == found
-                both = int(common.sum())
-                linked.append(100 * both >= percent * (len(found) + len(center_set) - both))
-                sizes.append(len(found))
-                shared.append(both)
-                count = len(found) - -(-percent * len(found) // 100) + 1
-                rare.append(np.concatenate([found[~common], found[common]])[:count].view(np.int64))
-                extra.append(found[~common].view(np.int64))
-                missing.append(np.delete(center_set, at[common]).view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()),
-                 pa.array(rare, pa.list_(pa.int64())), pa.array(sizes, pa.int64()), pa.array(shared, pa.int64()),
-                 pa.array(extra, pa.list_(pa.int64())), pa.array(missing, pa.list_(pa.int64()))],
-                ["doc_id", "center", "linked", "rare", "size", "shared", "extra", "missing"])
-
-    centers = texts.toDF("center", "center_text", "center_sketch")
-    return (pairs.join(texts, "doc_id").join(centers, "center")
-            .select("doc_id", "center", "text", "sketch", "center_text", "center_sketch")
-            .sortWithinPartitions("center")
-            .mapInArrow(compare, "doc_id long, center long, linked boolean, rare array<long>, size long, "
-                                 "shared long, extra array<long>, missing array<long>"))
-
-
-def _linked_by_center(pairs: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (center, doc_id, other) that are linked. What two sets have in
-    common follows from how each differs from their center: of the center's shingles all
-    that neither lacks, and besides them the extra ones of both."""
-    one = compared.select("center", "doc_id", "size", "shared", "extra", "missing")
-    two = one.toDF("center", "other", "other_size", "other_shared", "other_extra", "other_missing")
-    common = (F.col("shared") - F.size("other_missing") + F.size(F.array_intersect("missing", "other_missing"))
-              + F.size(F.array_intersect("extra", "other_extra")))
-    return (pairs.join(one, ["center", "doc_id"]).join(two, ["center", "other"])
-            .where(common * 100 >= (F.col("size") + F.col("other_size") - common) * percent)
-            .select("doc_id", F.col("other").alias("center")))
+            for part in range(0, len(batch), 500):
+                some, linked, sizes, unlike = batch.slice(part, 500), [], [], []
+                for center, text, other_text in zip(
+                        some.column(1).to_pylist(), some.column(2), some.column(3), strict=True):
+                    if center != known:
+                        known, center_set = center, shingles(other_text.as_py(), words)
+                    found = shingles(text.as_py(), words)
+                    apart = np.setxor1d(found, center_set, assume_unique=True)
+                    linked.append(_slack(len(apart), len(found) + len(center_set), percent) <= 0)
+                    sizes.append(len(found))
+                    unlike.append(apart.view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [some.column(0), some.column(1), pa.array(linked, pa.bool_()), pa.array(sizes, pa.int64()),
+                     pa.array(unlike, pa.list_(pa.int64()))], ["doc_id", "center", "linked", "size", "unlike"])
+
+    return (pairs.join(texts, "doc_id").join(texts.toDF("center", "center_text"), "center")
+            .select("doc_id", "center", "text", "center_text").sortWithinPartitions("center")
+            .mapInArrow(compare, "doc_id long, center long, linked boolean, size long, unlike array<long>"))
+
+
+def _slack(unlike, size, percent: int):
+    """By how much ``unlike`` shingles are too many for a similarity of ``percent`` hundredths.
+    Two sets are similar if this isn't positive for all that only one of them has and the sum
+    of their sizes. For two that differ from a third set, add up both and take off
+    2 * (100 + percent) for each difference that they share."""
+    return unlike * (100 + percent) - size * (100 - percent)
+
+
+def _other_links(compared: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Links (doc_id, other) between documents with the same center that ``groups`` doesn't
+    join yet, enough of them to join all that are similar."""
+    own = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("own"))
+    members = (compared.select("doc_id", "center", "size", "unlike").join(own, "doc_id", "left")
+               .withColumn("own", F.coalesce("own", "doc_id")))
+    split = (members.groupBy("center").agg(F.count("*").alias("members"), F.min("own").alias("a"), F.max("own").alias("b"))
+             .where("a != b").select("center", "members"))
+    members = stored(members.join(split, "center"), "members")
+
+    # From here on a set is what it has or lacks against most members of its center.
+    held = stored(members.select("center", "members", F.explode("unlike").alias("shingle"))
+                  .groupBy("center", "shingle").agg(F.count("*").alias("n"), F.first("members").alias("members")), "held")
+    usual = held.where("2 * n > members").groupBy("center").agg(F.collect_list("shingle").alias("usual"))
+    usual_or_none = F.coalesce("usual", F.array().cast("array<long>"))
+    members = (members.join(usual, "center", "left")
+               .withColumn("unlike", F.concat(F.array_except("unlike", usual_or_none),
+                                              F.array_except(usual_or_none, "unlike")))
+               .select("center", "doc_id", "own", "size", "unlike",
+                       _slack(F.size("unlike"), F.col("size"), percent).alias("slack")))
+    # The most usual member is similar to all whose slack makes up for its own.
+    nearest = members.groupBy("center").agg(F.min(F.struct("slack", "doc_id", "own")).alias("nearest"))
+    members = stored(members.join(nearest, "center").withColumn("joined", F.col("slack") + F.col("nearest.slack") <= 0)
+                     .withColumn("own", F.when(F.col("joined"), F.col("nearest.own")).otherwise(F.col("own")))
+                     .withColumn("outside", F.col("own") != F.col("nearest.own")), "differences")
+
+    # Sharing more differences than the smaller set has is impossible, so partners have some slack, too.
+    each = 2 * (100 + percent)
+    least = F.greatest(F.when(F.col("outside"), F.col("nearest.slack")).otherwise(-F.col("nearest.slack")),
+                       F.col("slack") - F.floor(F.col("size") * 100 / percent + 1) * 2 * (100 - percent))
+    rarest_first = Window.partitionBy("center", "doc_id").orderBy("rarity", "shingle")
+    listed = (members.join(members.where("outside").select("center").distinct(), "center", "left_semi")
+              .select("center", "doc_id", "own", "outside", "slack", least.alias("least"),
+                      F.size("unlike").alias("differences"), F.explode("unlike").alias("shingle"))
+              .join(held.select("center", "shingle", F.least("n", F.col("members") - F.col("n")).alias("rarity")),
+                    ["center", "shingle"])
+              .withColumn("rest", F.col("differences") + 1 - F.row_number().over(rarest_first))
+              .where(F.col("rest") * each >= F.col("slack") + F.col("least"))
+              .select("center", "shingle", "doc_id", "own", "outside", "slack", "rest"))
+    listed = stored(listed, "listed")
+    others = listed.toDF("center", "shingle", "other", "other_own", "other_outside", "other_slack", "other_rest")
+    # If this is the first difference that two share, they have no more in common than the rest of either.
+    met = (listed.where("outside").join(others, ["center", "shingle"])
+           .where((F.col("own") != F.col("other_own")) & (~F.col("other_outside") | (F.col("doc_id") < F.col("other")))
+                  & (F.least("rest", "other_rest") * each >= F.col("slack") + F.col("other_slack")))
+           .select("center", "doc_id", "other").distinct())
+    met = (stored(met, "met").join(sketches, "doc_id").join(sketches.toDF("other", "other_sketch"), "other")
+           .where(_estimate("sketch", "other_sketch") >= percent / 100 - DOUBT).select("center", "doc_id", "other"))
+    one = members.select("center", "doc_id", "slack", "unlike")
+    similar = (met.join(one, ["center", "doc_id"])
+               .join(one.toDF("center", "other", "other_slack", "other_unlike"), ["center", "other"])
+               .where(F.size(F.array_intersect("unlike", "other_unlike")) * each >= F.col("slack") + F.col("other_slack")))
+    return (similar.select("doc_id", "other")
+            .unionByName(members.where("joined").select("doc_id", F.col("nearest.doc_id").alias("other"))))
 
 
 def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -196,31 +238,11 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
                    "pairs")
     needed = pairs.select(F.explode(F.array("doc_id", "center")).alias("doc_id")).distinct()
     texts = stored(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-                   .join(needed, "doc_id").join(rows.select("doc_id", "sketch"), "doc_id"), "similar")
+                   .join(needed, "doc_id"), "similar")
     compared = stored(_compared(pairs, texts, words, percent), "compared")
-    links = compared.where("linked").select("doc_id", "center")
+    links = compared.where("linked").select("doc_id", F.col("center").alias("other"))
     groups = components(links)
-
-    # Only pairs of different groups are left. One of the two is not in the center's group.
-    def group_of(column: str, name: str):
-        return groups.select(F.col("node").alias(column), F.col("component").alias(name))
-
-    rare = (compared.where("size(rare) > 0").join(group_of("doc_id", "own"), "doc_id", "left")
-            .join(group_of("center", "central"), "center", "left")
-            .select("center", F.coalesce("own", "doc_id").alias("own"),
-                    F.coalesce("central", "center").alias("central"), "doc_id", "size", "shared",
-                    F.explode("rare").alias("shingle")))
-    apart = rare.where("own != central").select(
-        "center", "shingle", F.col("doc_id").alias("other"), F.col("own").alias("other_own"),
-        F.col("size").alias("other_size"), F.col("shared").alias("other_shared"))
-    # Two sets have no more in common than the center's part and the rest of either allow.
-    common = (F.least("shared", "other_shared")
-              + F.least(F.col("size") - F.col("shared"), F.col("other_size") - F.col("other_shared")))
-    possible = common * 100 >= (F.col("size") + F.col("other_size") - common) * percent
-    more = (apart.join(rare, ["center", "shingle"]).where((F.col("own") != F.col("other_own")) & possible)
-            .groupBy(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("other"))
-            .agg(F.min("center").alias("center")))
-    groups = components(links.unionByName(_linked_by_center(more, compared, percent)))
+    groups = components(links.unionByName(_other_links(compared, groups, rows.select("doc_id", "sketch"), percent)))
 
     named = (sets.select("content", F.col("first.doc_id").alias("node")).join(groups, "node", "left")
              .select("content", F.coalesce("component", "node").alias("component")))
