@@ -56,7 +56,7 @@ def pattern_spans(text: str) -> list[Span]:
             found.append((0, start, end))
         at = text.find("@", max(at + 1, end))
     found += [(1, *m.span()) for m in IP.finditer(text)
-              if all(len(part.lstrip("0")) < 4 and int(part) < 256 for part in m[0].split("."))]
+              if all(len(part) < 4 and int(part or 0) < 256 for part in (x.lstrip("0") for x in m[0].split(".")))]
     found += [(2, *m.span()) for m in CARD.finditer(text)
               if 16 <= len(digits := _digits(m[0])) <= 19 and luhn(digits)]
     found += [(3, *m.span()) for m in PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
@@ -155,8 +155,9 @@ def fit(documents: DataFrame, sample: int = 2000, rounds: int = 4) -> SegmentMod
     sign, those with the smallest hashes of their ids. The patterns label them."""
     some = (documents.where(F.col("text").rlike("[0-9@]") & F.col("doc_id").isNotNull()).select("doc_id")
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    rows = documents.select("doc_id", "text").join(F.broadcast(some), "doc_id").collect()
-    rows.sort(key=lambda row: (row["doc_id"], row["text"] or ""))
+    texts = documents.select("doc_id", "text").where(F.col("text").isNotNull())
+    rows = texts.join(F.broadcast(some), "doc_id").collect()
+    rows.sort(key=lambda row: (row["doc_id"], row["text"]))
     cases = []
     for row in rows:
         spans = set(pattern_spans(row["text"]))
@@ -210,7 +211,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     SHA-256 of their spans, and all spans."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     found = find_personal_data(documents, fit(documents))
-    counts = [F.size(F.filter("base", lambda x, kind=kind: x.startswith(f"{kind}:"))).cast("long")
-              .alias(f"n_{kind}") for kind in KINDS]
+    counts = [F.expr(f"cast(size(filter(base, x -> startswith(x, '{kind}:'))) as long)").alias(f"n_{kind}")
+              for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(F.array_join("base", ","), 256).alias("base_sha256"),
                         F.array_join("spans", ",").alias("spans"))

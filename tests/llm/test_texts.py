@@ -168,6 +168,18 @@ def test_personal_data(spark, nothing):
     assert personal_data.find_personal_data(nothing, model).count() == 0
 
 
+def test_personal_data_counts_by_kind(spark, tmp_path):
+    # All addresses and numbers are made up for the test. An id occurs twice, once without a text.
+    rows = [(1, "a@b.example, c@d.example and 1.2.3.4"), (1, None), (2, "4111 1111 1111 1111 or +1 (248) 555-0159"),
+            (3, "1.2.3." + "0" * 5000)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = personal_data.personal_data(spark, str(tmp_path)).collect()
+    assert sorted((row.doc_id, row.n_email, row.n_ip, row.n_card, row.n_phone) for row in found) == [
+        (1, 0, 0, 0, 0), (1, 2, 1, 0, 0), (2, 0, 0, 1, 1), (3, 0, 1, 0, 0)]
+    spans = {row.base_sha256 for row in found if row.doc_id == 2}
+    assert spans == {hashlib.sha256(b"card:0:19,phone:23:40").hexdigest()}
+
+
 def test_segment_model_learns_a_form_and_its_ends():
     model, text = personal_data.SegmentModel(), "call 555 0199 2024"  # a made-up number
     words = next(personal_data.islands(text))
