@@ -56,6 +56,37 @@ def test_trees_do_not_depend_on_how_rows_are_spread(rows, monkeypatch):
     assert one.model.leaves == pytest.approx(two.model.leaves, abs=1e-12)
 
 
+def test_trees_do_not_depend_on_rounding(rows):
+    nudged = rows.withColumn("b", F.col("b") * (1 + (F.col("draw") - 0.5) * 1e-14))
+    one, two = (fit_seasons(table, FEATURES, [2003], ("boosted",), trees=12)["boosted"][2003] for table in (rows, nudged))
+    assert np.array_equal(one.model.features, two.model.features)
+    assert one.model.leaves == pytest.approx(two.model.leaves, abs=1e-12)
+
+
+def test_sums_by_bin_match_those_of_each_row(monkeypatch):
+    monkeypatch.setattr(classifiers, "ROWS_OF_CODE", 8)
+    rng = np.random.default_rng(5)
+    team = rng.integers(0, 20, 3000)
+    rows = np.c_[team % 7, team % 3, rng.normal(size=(3000, 3)), np.ones(3000), team * 0.5]
+    labels, periods, keys = rng.integers(0, 2, 3000).astype(float), rng.integers(0, 4, 3000), rng.integers(0, 2**62, 3000)
+    borders = [np.unique(np.quantile(column, np.linspace(0, 1, 9)[1:-1])) for column in rows.T]
+    parts = [tuple(x[some] for x in (rows, labels, periods, keys)) for some in (slice(0, 900), slice(900, None))]
+    [block] = classifiers._binned(borders, 8, [2, 4], np.array([0.1, -0.2]), iter(parts))
+    assert 1 < len(block[0]) < rows.shape[1]
+    features, cuts = np.array([[3, 0, 6], [1, 2, 4]]), np.array([[2.0, 3, np.inf], [0, 5, 1]])
+    found = classifiers._histograms([], features, cuts, 0, 1.0, 8, block) * classifiers.STEP
+    bins = np.stack([np.searchsorted(border, column) for border, column in zip(borders, rows.T)], 1)
+    for model, (limit, start) in enumerate([(2, 0.1), (4, -0.2)]):
+        expected = np.zeros((2, 4, 7, 8))
+        p = 1 / (1 + np.exp(-start))
+        for row, label in zip(bins[periods < limit], labels[periods < limit]):
+            first = int(row[features[model, 0]] > cuts[model, 0])
+            node = 2 * first + int(row[features[model, 1 + first]] > cuts[model, 1 + first])
+            expected[0, node, np.arange(7), row] += p - label
+            expected[1, node, np.arange(7), row] += p * (1 - p)
+        assert found[model].reshape(expected.shape) == pytest.approx(expected, abs=0.01)
+
+
 def test_saved_models_give_the_same_probabilities(spark, rows, scratch):
     for kind, by_season in fit_seasons(rows, FEATURES, [2003], trees=5).items():
         model = by_season[2003]
