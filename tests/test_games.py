@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ballpark.operators import sequence_stats
 from ballpark.plans import games
 from ballpark.sources.schemas import GAME_INFO, TEAM_GAMES
 from conftest import assert_same_rows, duck_for
@@ -86,3 +87,12 @@ def test_game_log_load_fails_on_empty_range(spark, sf0001):
 def test_matches_sql(spark, job, sql, folder):
     d = f"{os.environ['TEST_DATA_DIR']}/{folder}"
     assert_same_rows(job(spark, d), duck_for(d), sql)
+
+
+def test_sequences_read_their_rows_once(spark, scratch):
+    path = f"{scratch}/sequence_rows"
+    spark.range(40).selectExpr("id % 2 as team", "id as at", "id * 3 as runs").write.parquet(path)
+    rows = sequence_stats(spark.read.parquet(path), ["team"], [F.col("at")], F.floor(F.col("at") / 10),
+                          trailing=[("runs", 2, "mean")])
+    assert not any("sequence_rows" in file for file in rows.inputFiles())
+    assert {row["at"]: row["mean"] for row in rows.where("at in (0, 2, 11, 39)").collect()} == {0: 0, 2: 0, 11: 24, 39: 108}
