@@ -3,6 +3,7 @@ The rows of the first two tests are made up."""
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +41,14 @@ def test_nearest_players_are_exact(spark, monkeypatch, count):
     check_neighbours(similar.nearest_players(table, "playerID", ["a", "b", "c"], k=5).collect(), points, 5)
 
 
+def test_boxes_divide_points_that_share_their_highest_score():
+    rng = np.random.default_rng(1)
+    points = rng.random((4000, 3))
+    points[rng.random(4000) < 0.7, 1] = 2.0
+    sizes = np.bincount(similar.Boxes(points, 40).of(points))
+    assert sizes.max() < 300
+
+
 def test_similar_careers_match_all_distances(spark, sf0001):
     careers = career_rankings_job(spark, sf0001).select("playerID", *similar.SCORES).collect()
     check_neighbours(similar.similar_players_job(spark, sf0001).collect(), {row[0]: tuple(row)[1:] for row in careers}, 10)
