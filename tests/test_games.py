@@ -28,6 +28,20 @@ def test_rolling_example(spark):
     assert [r.roll_winpct_10 for r in got] == pytest.approx([0, 1, 1, 2 / 3])
 
 
+def test_rolling_form_looks_back_over_many_short_seasons(spark):
+    runs = [3, 4, 0, 5, 5, 6, 1, 2, 9, 3, 4, 8, 7, 7]
+    rows = [(f"CCC{2001 + i}04010", "CCC", "h", r, 2001 + i, T0) for i, r in enumerate(runs)]
+    form = games.rolling_form(_log(spark, rows))
+    more = [int(r > p) for p, r in zip([0, *runs], runs)]
+    for i, row in enumerate(form.orderBy("date").collect()):
+        last = slice(max(0, i - 10), i)
+        assert row.roll_runs_10 == pytest.approx(sum(runs[last]) / max(1, min(i, 10)))
+        assert row.roll_winpct_10 == pytest.approx(sum(more[last]) / max(1, min(i, 10)))
+    # Only the few rows that later seasons look back on are joined, never the log itself.
+    plan = form._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
+
+
 def test_rolling_crosses_seasons_and_chunks(spark):
     # Two seasons and more rows than the trailing window, so the halo between
     # chunks is exercised.
