@@ -110,3 +110,16 @@ def test_sequences_read_their_rows_once(spark, scratch):
                           trailing=[("runs", 2, "mean")])
     assert not any("sequence_rows" in file for file in rows.inputFiles())
     assert {row["at"]: row["mean"] for row in rows.where("at in (0, 2, 11, 39)").collect()} == {0: 0, 2: 0, 11: 24, 39: 108}
+
+
+def test_a_season_of_the_log_is_written_by_many_tasks(spark, scratch):
+    log = _log(spark, [(f"AAA2019{4 + i % 6:02}{1 + i % 28:02}{i}", f"T{i % 9}", "h", i, 2019, T0) for i in range(400)])
+    loaded = games.game_log_load(log).coalesce(1)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        written = spark.read.parquet(games.write_game_log(loaded, f"{scratch}/written_log"))
+    finally:
+        spark.conf.set(coalesce, before)
+    assert written.count() == 400 and len(written.inputFiles()) > 1
