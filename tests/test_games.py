@@ -123,3 +123,15 @@ def test_a_season_of_the_log_is_written_by_many_tasks(spark, scratch):
     finally:
         spark.conf.set(coalesce, before)
     assert written.count() == 400 and len(written.inputFiles()) > 1
+
+
+def test_quality_deals_out_whole_rows_before_dropping_copies(spark):
+    rows = [("AAA201904010", "AAA", "h", 1, 2019, T0)] * 3 + [
+        ("AAA201904010", "BBB", "v", 2, 2020, T0), ("AAA201904010", "BBB", "v", 3, 2020, T0),
+        ("CCC201904010", "CCC", "h", 1, 2019, T0), ("bad", "DDD", None, None, 2019, T0)]
+    quality = games.game_log_quality(_log(spark, rows))
+    assert [tuple(row) for row in quality.orderBy("source_year").collect()] == [
+        (2019, 5, 2, 0, 1, 1, 1, 1, 0), (2020, 2, 0, 1, 0, 0, 0, 0, 2)]
+    lines = quality._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    wide = next(i for i, line in enumerate(lines) if "Aggregate" in line and "notes#" in line)
+    assert "RepartitionByExpression" in lines[wide + 1]
