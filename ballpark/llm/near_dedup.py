@@ -33,6 +33,8 @@ ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27
 BORROW = np.argsort(np.random.default_rng(7).random((REGISTERS, REGISTERS)), axis=1).argsort(axis=1)
 #: How far an estimate may lie below the similarity asked for: eight standard deviations.
 DOUBT = 0.2
+#: The most bits that tell which documents may be needed.
+FILTER_BITS = 2**28
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -215,6 +217,19 @@ def _other_links(compared: DataFrame, groups: DataFrame, sketches: DataFrame, pe
             .unionByName(members.where("joined").select("doc_id", F.col("nearest.doc_id").alias("other"))))
 
 
+def _perhaps_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose doc_id isn't among ``ids``. A bit for each hash value tells
+    which may be, so that the others aren't shuffled. The bits take FILTER_BITS / 8 bytes at most."""
+    count = ids.count()
+    bits = min(FILTER_BITS, 2 ** max(15, (16 * count).bit_length()))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(bits)) + 1
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    known = ids.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    return (rows.withColumn("_bucket", bucket).join(F.broadcast(known), "_bucket")
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns))
+
+
 def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """For each row of ``documents`` (doc_id, which is unique, and text) n_shingles, the
     size of its set of ``words``-word shingles, and component_id, the smallest doc_id
@@ -236,9 +251,9 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
                .select("band", (-F.col("most.col2")).alias("center")))
     pairs = stored(met.join(centers, "band").where("doc_id != center").select("doc_id", "center").distinct(),
                    "pairs")
-    needed = pairs.select(F.explode(F.array("doc_id", "center")).alias("doc_id")).distinct()
-    texts = stored(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-                   .join(needed, "doc_id"), "similar")
+    needed = stored(pairs.select(F.explode(F.array("doc_id", "center")).alias("doc_id")).distinct(), "needed")
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    texts = stored(_perhaps_in(texts, needed).join(needed, "doc_id"), "similar")
     compared = stored(_compared(pairs, texts, words, percent), "compared")
     links = compared.where("linked").select("doc_id", F.col("center").alias("other"))
     groups = components(links)

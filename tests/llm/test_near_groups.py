@@ -55,3 +55,12 @@ def test_large_groups_equal_brute_force(spark, words, percent):
     found = near_dedup.similar_groups(spark.createDataFrame(list(rows.items()), "doc_id long, text string").repartition(4),
                                       words, percent)
     assert {row.doc_id: row.component_id for row in found.collect()} == _brute_force(rows, words, percent)
+
+
+def test_rows_that_are_not_needed_are_left_out_before_the_join(spark):
+    rows = spark.range(-3000, 60_000).toDF("doc_id")
+    needed = rows.where("doc_id % 30 = 0")
+    left = near_dedup._perhaps_in(rows, needed)
+    assert left.join(needed, "doc_id").count() == needed.count()
+    assert left.count() < 2 * needed.count() + rows.count() / 10
+    assert near_dedup._perhaps_in(rows, needed.limit(0)).count() == 0
