@@ -87,6 +87,23 @@ def test_sums_by_bin_match_those_of_each_row(monkeypatch):
         assert found[model].reshape(expected.shape) == pytest.approx(expected, abs=0.01)
 
 
+def test_features_of_two_teams_share_a_code():
+    rng = np.random.default_rng(7)
+    home, away = rng.integers(0, 30, (2, 20_000))
+    teams = rng.normal(size=(30, 6))
+    rows = np.c_[teams[home], teams[away], teams[home] - teams[away]]
+    labels, keys = rng.integers(0, 2, len(rows)).astype(float), rng.integers(0, 2**62, len(rows))
+    borders = [np.quantile(column, np.linspace(0, 1, 17)[1:-1]) for column in rows.T]
+    [block] = classifiers._binned(borders, 16, [1], np.zeros(1), iter([(rows, labels, np.zeros(len(rows), int), keys)]))
+    assert len(block[0]) == 1
+    found = classifiers._histograms([], np.array([[13]]), np.array([[6.0]]), 0, 1.0, 16, block)[0] * classifiers.STEP
+    right = np.searchsorted(borders[13], rows[:, 13]) > 6
+    for feature, column in enumerate(rows.T):
+        for node, some in enumerate((~right, right)):
+            sums = np.bincount(np.searchsorted(borders[feature], column[some]), 0.5 - labels[some], 16)
+            assert found[0, node].reshape(-1, 16)[feature] == pytest.approx(sums, abs=0.01)
+
+
 def test_saved_models_give_the_same_probabilities(spark, rows, scratch):
     for kind, by_season in fit_seasons(rows, FEATURES, [2003], trees=5).items():
         model = by_season[2003]
