@@ -111,6 +111,25 @@ def _as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["features", "labels", "periods", "keys"])
 
 
+def _pooled(moments: list[tuple]) -> tuple:
+    """One (count, label mean, means, variances) for all rows of the given ones."""
+    n, labels, means, variances = (np.array(x, float) for x in zip(*moments, strict=True))
+    share = n / n.sum()
+    mean = share @ means
+    return n.sum(), share @ labels, mean, share @ (variances + (means - mean) ** 2)
+
+
+def _moments(part: Iterator[tuple]) -> Iterator[tuple]:
+    """For each period of a task's rows its moments."""
+    found: dict[int, list[tuple]] = {}
+    for features, labels, periods, _ in part:
+        for period in np.unique(periods):
+            some = periods == period
+            rows = features[some]
+            found.setdefault(int(period), []).append((len(rows), labels[some].mean(), rows.mean(0), rows.var(0)))
+    yield from ((period, _pooled(moments)) for period, moments in found.items())
+
+
 def training_rows(rows: DataFrame, features: list[str], label: str, period: str, limits: list[int]) -> TrainingRows:
     """``rows`` ready for fitting a model for each of ``limits`` on all earlier periods. Missing
     feature values count as 0. Fails if a limit has no earlier rows."""
@@ -120,23 +139,10 @@ def training_rows(rows: DataFrame, features: list[str], label: str, period: str,
     table = rows.where(F.col(period) < max(limits)).select(
         F.array(*values).alias("features"), F.col(label).cast("double").alias("label"),
         F.col(period).cast("long").alias("period"), F.xxhash64(*rounded, label, period).alias("key"))
-    sums = table.groupBy("period").agg(
-        F.count("*").alias("n"), F.avg("label").alias("label"),
-        F.array(*[F.avg(F.col("features")[i]) for i in range(len(features))]).alias("means"),
-        F.array(*[F.var_pop(F.col("features")[i]) for i in range(len(features))]).alias("variances")).collect()
-    found = []
+    count, first = table.agg(F.count("*"), F.min("period")).first()
     for limit in limits:
-        earlier = [row for row in sums if row.period < limit]
-        if not earlier:
+        if first is None or first >= limit:
             raise ValueError(f"no training rows before {limit}")
-        n = np.array([row.n for row in earlier], float)[:, None]
-        means = np.array([row.means for row in earlier])
-        mean = (n * means).sum(0) / n.sum()
-        variance = (n * (np.array([row.variances for row in earlier]) + (means - mean) ** 2)).sum(0) / n.sum()
-        deviation = np.sqrt(variance)
-        deviation[deviation < 1e-9 * np.maximum(1, np.abs(mean))] = 0  # only rounding
-        found.append((n.sum(), (n[:, 0] * [row.label for row in earlier]).sum() / n.sum(), mean, deviation))
-    count = sum(row.n for row in sums)
     parts = max(-(-count // TASK_ROWS), min(-(-count // FEWEST_ROWS), rows.sparkSession.sparkContext.defaultParallelism))
     width = len(features)
     blocks = (table.repartition(parts, "key").mapInArrow(
@@ -144,6 +150,14 @@ def training_rows(rows: DataFrame, features: list[str], label: str, period: str,
         .map(lambda row: (np.frombuffer(row.features).reshape(-1, width), np.frombuffer(row.labels),
                           np.frombuffer(row.periods, np.int64), np.frombuffer(row.keys, np.int64)))
         .persist(StorageLevel.MEMORY_AND_DISK))
+    # In a fixed order, as rounding depends on it.
+    moments = sorted(blocks.mapPartitions(_moments).collect(), key=lambda row: row[:1] + row[1][:2])
+    found = []
+    for limit in limits:
+        n, label, mean, variance = _pooled([row for period, row in moments if period < limit])
+        deviation = np.sqrt(variance)
+        deviation[deviation < 1e-9 * np.maximum(1, np.abs(mean))] = 0  # only rounding
+        found.append((n, label, mean, deviation))
     return TrainingRows(blocks, list(limits), *(np.array(x) for x in zip(*found, strict=True)))
 
 

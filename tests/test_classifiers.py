@@ -19,6 +19,17 @@ def rows(spark):
     return table.withColumn("home_win", (F.col("draw") < F.when(inside, 0.9).otherwise(0.1)).cast("int"))
 
 
+def test_moments_of_blocks_add_up_to_those_of_all_rows():
+    rng = np.random.default_rng(3)
+    x, y, period = rng.normal(50, 2, (500, 3)), rng.integers(0, 2, 500).astype(float), rng.integers(2000, 2003, 500)
+    blocks = [(x[some], y[some], period[some], None) for some in (slice(0, 7), slice(7, 300), slice(300, None))]
+    moments = [*classifiers._moments(iter(blocks[:2])), *classifiers._moments(iter(blocks[2:]))]
+    some = period < 2002
+    n, label, mean, variance = classifiers._pooled([row for year, row in moments if year < 2002])
+    assert (n, label) == (some.sum(), pytest.approx(y[some].mean()))
+    assert mean == pytest.approx(x[some].mean(0)) and variance == pytest.approx(x[some].var(0))
+
+
 def test_logistic_weights_are_the_optimum(rows):
     data = classifiers.training_rows(rows.withColumn("home_win", (F.col("draw") < 1 / (1 + F.exp(-F.col("a")))).cast("int")),
                                      FEATURES, "home_win", "yearID", [2001, 2003])
