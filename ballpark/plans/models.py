@@ -12,6 +12,7 @@ coefficients and trees reach the driver; scoring is a distributed transform.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,11 +89,29 @@ def accuracy(model: HomeWinModel, df: DataFrame) -> DataFrame:
 class SeasonModels:
     profile: DataFrame
     profile_model: ProfileModel
-    games: DataFrame
-    test_year: int | None
+    tables: Tables
     features: list[str]
     models: dict[str, HomeWinModel] = field(default_factory=dict)
 
+    @cached_property
+    def _split_games(self) -> tuple[DataFrame, int | None]:
+        t = self.tables
+        weather = game_weather(paired_from_log(t.team_games), weather_latest(t.or_empty("game_info")))
+        games = stored(game_features(weather, self.profile, self.profile_model.profile_columns()), "game_features")
+        if games.select("yearID").distinct().count() > 1:
+            return temporal_split(games)
+        return games.withColumn("split", F.lit("test")), None  # features alone, as there is nothing to train on
+
+    @property
+    def games(self) -> DataFrame:
+        """The game features with their split. They are built when a job first needs them: forecast features
+        come from the profiles alone."""
+        return self._split_games[0]
+
+    @property
+    def test_year(self) -> int | None:
+        return self._split_games[1]
+
 
 _CONTEXTS: dict[tuple[str, str], tuple[int, SeasonModels]] = {}
 
@@ -113,15 +132,7 @@ def season_context(spark: SparkSession, data_dir: str) -> SeasonModels:
     feats = team_features(t.people, t.batting, t.pitching, t.fielding, t.optional("appearances"))
     profile, pmodel = team_profile(feats)
     profile = stored(profile, "team_profile")
-    pcols = pmodel.profile_columns()
-    weather = game_weather(paired_from_log(t.team_games), weather_latest(t.or_empty("game_info")))
-    games = stored(game_features(weather, profile, pcols), "game_features")
-    if games.select("yearID").distinct().count() > 1:
-        games, test_year = temporal_split(games)
-    else:  # features alone, as there is nothing to train on
-        games, test_year = games.withColumn("split", F.lit("test")), None
-    weather_cols = [c for c in WEATHER if c in games.columns]
-    ctx = SeasonModels(profile, pmodel, games, test_year, feature_names(pcols, weather_cols))
+    ctx = SeasonModels(profile, pmodel, t, feature_names(pmodel.profile_columns(), WEATHER))
     _CONTEXTS[key] = version, ctx
     return ctx
 

@@ -92,3 +92,13 @@ def test_backtest_scores_both_models_each_season(spark):
     assert sorted((row.yearID, row.model, row.rows) for row in found) == [
         (year, model, 30) for year in (2001, 2002) for model in ("baseline", "boosted", "logistic")]
     assert all(row.accuracy == 1 for row in found if row.model == "boosted")
+
+
+def test_forecast_features_need_no_game_log(spark, sf0001, monkeypatch):
+    def no_games(*_):
+        raise AssertionError("the game log was read")
+
+    monkeypatch.setattr(models, "_CONTEXTS", {})
+    monkeypatch.setattr(models, "paired_from_log", no_games)
+    found = models.forecast_features_job(spark, sf0001)
+    assert found.count() > 0 and {"home_cluster_id", "away_roll_runs_5", "windspeed"} <= set(found.columns)
